@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crosswalker.plans import analytics as an
+from crosswalker.plans import approx as ap
 from crosswalker.plans import call_side as cs
 from crosswalker.plans import forecast_side as fs
 from crosswalker.plans import matching as mt
@@ -28,12 +30,17 @@ def forecast_side(spark: SparkSession, root: str, us_only: bool = False) -> fs.F
 class Pipeline:
     """Both sides and the matching over one input folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.tables = read_tables(spark, root, PIPELINE_TABLES)
+    def __init__(self, spark: SparkSession | None, root: str | None,
+                 tables: dict[str, DataFrame] | None = None):
+        self.tables = tables if tables is not None else read_tables(spark, root, PIPELINE_TABLES)
         self.call = cs.CallSide(self.tables)
         self.forecast = fs.ForecastSide(self.tables)
         self.matching = mt.Matching(self.call, self.forecast)
 
+    @classmethod
+    def from_tables(cls, tables: dict[str, DataFrame]) -> "Pipeline":
+        return cls(None, None, tables)
+
 
 # ---- call side -------------------------------------------------------------------------------
 
@@ -273,3 +280,65 @@ def relink_fanout_audit(spark, root) -> DataFrame:
 def firm_identifier_map(spark, root) -> DataFrame:
     t = read_tables(spark, root, ("company_links", "ticker_links", "security_links"))
     return rp.firm_identifier_map(t["company_links"], t["ticker_links"], t["security_links"])
+
+
+# ---- analytics -------------------------------------------------------------------------------
+
+def call_participation_panel(spark, root) -> DataFrame:
+    p = Pipeline(spark, root)
+    return an.call_participation_panel(p.forecast.panel, p.call.speaker_links,
+                                       p.matching.analyst_crosswalk)
+
+
+def analyst_question_counts(spark, root) -> DataFrame:
+    p = Pipeline(spark, root)
+    return an.analyst_question_counts(p.tables["components"], p.call.speaker_links,
+                                      p.matching.analyst_crosswalk)
+
+
+def broker_question_share(spark, root) -> DataFrame:
+    p = Pipeline(spark, root)
+    return an.broker_question_share(p.call.enriched, p.matching.broker_crosswalk)
+
+
+def targets_after_calls(spark, root) -> DataFrame:
+    p = Pipeline(spark, root)
+    return an.targets_after_calls(p.call.speaker_links, p.matching.analyst_crosswalk,
+                                  p.tables["transcripts"], p.forecast.panel,
+                                  p.tables["price_targets"])
+
+
+def analyst_broker_moves(spark, root) -> DataFrame:
+    return an.analyst_broker_moves(forecast_side(spark, root).panel)
+
+
+def crosswalk_change_report(spark, root) -> DataFrame:
+    tables = read_tables(spark, root, PIPELINE_TABLES)
+    new = Pipeline.from_tables(tables).matching.broker_crosswalk
+    old = Pipeline.from_tables(an.earlier_cut(tables)).matching.broker_crosswalk
+    return an.crosswalk_changes(old, new)
+
+
+def near_surname_matches(spark, root) -> DataFrame:
+    m = Pipeline(spark, root).matching
+    return mt.near_surname_matches(m.call_input, m.forecast_input)
+
+
+# ---- estimates -------------------------------------------------------------------------------
+
+def approx_brokers_per_year(spark, root) -> DataFrame:
+    p = Pipeline(spark, root)
+    return ap.approx_brokers_per_year(p.call.panel, p.forecast.panel)
+
+
+def approx_distinct_speakers_per_firm(spark, root) -> DataFrame:
+    return ap.approx_distinct_speakers_per_firm(call_side(spark, root).speaker_links)
+
+
+def approx_questions_per_call_quantiles(spark, root) -> DataFrame:
+    c = call_side(spark, root)
+    return ap.approx_questions_per_call_quantiles(c.t["components"], c.linked_events)
+
+
+def approx_top_surnames(spark, root) -> DataFrame:
+    return ap.top_roster_surnames(read_tables(spark, root, ("price_targets",))["price_targets"])

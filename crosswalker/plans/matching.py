@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from crosswalker.functions.names import PARSE_ERROR, add_roster_keys, add_speaker_keys
 from crosswalker.operators.dedupe import asc, first_by
 from crosswalker.operators.match import match_any_key
+from crosswalker.operators.similarity import one_edit_pairs
 from crosswalker.operators.votes import count_votes, share_of_group, top_vote, vote_ties
 
 CALL_INPUT_COLUMNS = ["transcriptpersonid", "proid", "companyofperson", "year", "gvkey",
@@ -125,6 +126,20 @@ def unmatched_forecasts(call_input: DataFrame, forecast_input: DataFrame) -> Dat
         & (F.col("lname2") == F.col("_l")), "left_anti")
 
 
+def near_surname_matches(call_input: DataFrame, forecast_input: DataFrame) -> DataFrame:
+    """Same-block pairs the exact rule misses whose surnames are one edit apart."""
+    calls = call_input.where(F.col("lname") != PARSE_ERROR)
+    found = one_edit_pairs(calls, forecast_input, ["gvkey", "year"], "lname", "lname1").unionByName(
+        one_edit_pairs(calls, forecast_input, ["gvkey", "year"], "lname", "lname2")).distinct()
+    missed = found.where((F.col("lname") != F.col("r_lname1"))
+                         & (F.col("r_lname2").isNull() | (F.col("lname") != F.col("r_lname2"))))
+    via = F.when(F.levenshtein("lname", "r_lname1") == 1, "lname1").otherwise("lname2")
+    return missed.select("transcriptpersonid", "companyofperson",
+                         F.col("r_amaskcd").alias("amaskcd"), F.col("r_estimid").alias("estimid"),
+                         "gvkey", "year", "lname", F.col("r_lname1").alias("lname1"),
+                         via.alias("matched_to"))
+
+
 def broker_votes(matches: DataFrame) -> DataFrame:
     return count_votes(matches.where(F.col("companyofperson").isNotNull()),
                        "companyofperson", "estimid")

@@ -381,6 +381,79 @@ SELECT * FROM (VALUES
                                     WHERE NULLIF(rtrim(analyst), '') IS NULL))
 ) AS v(table_name, rule, n_rows)"""
 
+CALL_PARTICIPATION_PANEL_SQL = _with(*_ALL, select="""
+SELECT k.amaskcd, k.gvkey, k.year, CAST(coalesce(c.n, 0) AS BIGINT) AS n_calls,
+       coalesce(c.n, 0) > 0 AS on_call
+FROM (SELECT DISTINCT amaskcd, gvkey, year FROM fpan) k
+LEFT JOIN (SELECT x.amaskcd, s.gvkey, s.year, count(DISTINCT s.transcriptid) AS n
+           FROM sel s JOIN axw x USING (transcriptpersonid) GROUP BY ALL) c
+  USING (amaskcd, gvkey, year)""")
+ANALYST_QUESTION_COUNTS_SQL = _with(*_ALL, select="""
+SELECT c.amaskcd, c.year, CAST(c.n_calls AS BIGINT) AS n_calls,
+       CAST(coalesce(q.n_questions, 0) AS BIGINT) AS n_questions
+FROM (SELECT x.amaskcd, s.year, count(DISTINCT s.transcriptid) AS n_calls
+      FROM sel s JOIN axw x USING (transcriptpersonid) GROUP BY ALL) c
+LEFT JOIN (SELECT x.amaskcd, s.year, count(DISTINCT k.transcriptcomponentid) AS n_questions
+           FROM sel s JOIN axw x USING (transcriptpersonid)
+           JOIN components k ON k.transcriptid = s.transcriptid
+            AND k.transcriptpersonid = s.transcriptpersonid
+            AND k.transcriptcomponenttypeid = 3 AND k.speakertypeid = 3
+           GROUP BY ALL) q USING (amaskcd, year)
+WHERE c.n_calls >= 1""")
+BROKER_QUESTION_SHARE_SQL = _with(*_ALL, select="""
+SELECT year, CAST(rank AS INTEGER) AS rank, estimid, n_speaker_calls, share FROM (
+  SELECT year, estimid, n_speaker_calls,
+         n_speaker_calls / sum(n_speaker_calls) OVER (PARTITION BY year) AS share,
+         row_number() OVER (PARTITION BY year ORDER BY n_speaker_calls DESC, estimid) AS rank
+  FROM (SELECT e.year, b.estimid,
+               CAST(count(DISTINCT (e.transcriptid, e.transcriptpersonid)) AS BIGINT)
+                 AS n_speaker_calls
+        FROM enr e JOIN bxw b ON e.companyofperson = b.companyofperson
+        WHERE b.estimid IS NOT NULL GROUP BY ALL))
+WHERE rank <= 10""")
+TARGETS_AFTER_CALLS_SQL = _with(*_ALL, select="""
+SELECT c.transcriptid, c.amaskcd, c.call_date,
+       CAST(count(DISTINCT t) FILTER (WHERE t.anndats IS NOT NULL) AS BIGINT) AS n_targets
+FROM (SELECT DISTINCT s.transcriptid, x.amaskcd, s.gvkey, s.year, tr.mostimportantdateutc AS call_date
+      FROM sel s JOIN axw x USING (transcriptpersonid)
+      JOIN transcripts tr ON tr.transcriptid = s.transcriptid
+      WHERE tr.mostimportantdateutc IS NOT NULL) c
+LEFT JOIN (SELECT DISTINCT amaskcd, gvkey, year, ticker FROM fpan) f
+  ON f.amaskcd = c.amaskcd AND f.gvkey = c.gvkey AND f.year = c.year
+LEFT JOIN (SELECT DISTINCT NULLIF(rtrim(ticker), '') AS ticker, NULLIF(rtrim(cname), '') AS cname,
+                  NULLIF(rtrim(estimid), '') AS estimid, NULLIF(rtrim(alysnam), '') AS alysnam,
+                  amaskcd, horizon, value, NULLIF(rtrim(estcur), '') AS estcur, anndats, anntims,
+                  actdats, usfirm FROM price_targets) t
+  ON t.amaskcd = c.amaskcd AND t.ticker = f.ticker
+ AND t.anndats BETWEEN c.call_date AND c.call_date + INTERVAL 7 DAY
+GROUP BY c.transcriptid, c.amaskcd, c.call_date""")
+ANALYST_BROKER_MOVES_SQL = _with(*_ALL, select="""
+SELECT amaskcd, year, prev_year, from_estimid, to_estimid FROM (
+  SELECT amaskcd, year, estimid AS to_estimid,
+         lag(year) OVER (PARTITION BY amaskcd ORDER BY year) AS prev_year,
+         lag(estimid) OVER (PARTITION BY amaskcd ORDER BY year) AS from_estimid
+  FROM (SELECT amaskcd, year, estimid, row_number() OVER (
+          PARTITION BY amaskcd, year ORDER BY count(*) DESC, estimid) AS rn
+        FROM fpan GROUP BY amaskcd, year, estimid)
+  WHERE rn = 1)
+WHERE prev_year IS NOT NULL AND from_estimid <> to_estimid""")
+NEAR_SURNAME_MATCHES_SQL = _with(*_ALL, select="""
+SELECT DISTINCT l.transcriptpersonid, l.companyofperson, r.amaskcd, r.estimid, l.gvkey, l.year,
+       l.lname, r.lname1,
+       CASE WHEN levenshtein(l.lname, r.lname1) = 1 THEN 'lname1' ELSE 'lname2' END AS matched_to
+FROM tmi l JOIN fmi r ON l.gvkey = r.gvkey AND l.year = r.year
+WHERE l.lname <> 'Error' AND l.lname <> r.lname1 AND (r.lname2 IS NULL OR l.lname <> r.lname2)
+  AND (levenshtein(l.lname, r.lname1) = 1 OR levenshtein(l.lname, r.lname2) = 1)""")
+RELINK_FANOUT_AUDIT_SQL = _with(*_ALL, select="""
+SELECT 'call' AS side, CAST(transcriptid AS VARCHAR) AS fact_id, year,
+       CAST(count(DISTINCT gvkey) AS BIGINT) AS n_gvkey, list_sort(list(DISTINCT gvkey)) AS gvkeys
+FROM efl GROUP BY transcriptid, year HAVING count(DISTINCT gvkey) >= 2
+UNION ALL
+SELECT 'forecast', t.ticker, t.year, CAST(count(DISTINCT p.gvkey) AS BIGINT),
+       list_sort(list(DISTINCT p.gvkey))
+FROM tyl t JOIN pyl p ON t.permno = p.permno AND t.year = p.year
+WHERE p.gvkey IS NOT NULL GROUP BY t.ticker, t.year HAVING count(DISTINCT p.gvkey) >= 2""")
+
 QUERIES: dict[str, str] = {
     "analyst_questions": ANALYST_QUESTIONS_SQL,
     "latest_final_transcripts": LATEST_FINAL_TRANSCRIPTS_SQL,
@@ -424,4 +497,11 @@ QUERIES: dict[str, str] = {
     "transcript_version_audit": TRANSCRIPT_VERSION_AUDIT_SQL,
     "late_transcript_versions": LATE_TRANSCRIPT_VERSIONS_SQL,
     "input_validation": INPUT_VALIDATION_SQL,
+    "call_participation_panel": CALL_PARTICIPATION_PANEL_SQL,
+    "analyst_question_counts": ANALYST_QUESTION_COUNTS_SQL,
+    "broker_question_share": BROKER_QUESTION_SHARE_SQL,
+    "targets_after_calls": TARGETS_AFTER_CALLS_SQL,
+    "analyst_broker_moves": ANALYST_BROKER_MOVES_SQL,
+    "near_surname_matches": NEAR_SURNAME_MATCHES_SQL,
+    "relink_fanout_audit": RELINK_FANOUT_AUDIT_SQL,
 }
