@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from crosswalker.plans import analytics as an
 from crosswalker.plans import approx as ap
 from crosswalker.plans import call_side as cs
+from crosswalker.plans import clusters as cl
 from crosswalker.plans import forecast_side as fs
+from crosswalker.plans import learning as lr
 from crosswalker.plans import matching as mt
 from crosswalker.plans import reports as rp
 from crosswalker.sources.tables import CALL_TABLES, FORECAST_TABLES, PIPELINE_TABLES, read_tables
@@ -342,3 +344,62 @@ def approx_questions_per_call_quantiles(spark, root) -> DataFrame:
 
 def approx_top_surnames(spark, root) -> DataFrame:
     return ap.top_roster_surnames(read_tables(spark, root, ("price_targets",))["price_targets"])
+
+
+# ---- clusters --------------------------------------------------------------------------------
+
+def analyst_identity_clusters(spark, root) -> DataFrame:
+    return cl.analyst_identity_clusters(Pipeline(spark, root).matching.matches)
+
+
+def broker_alias_clusters(spark, root) -> DataFrame:
+    return cl.broker_alias_clusters(Pipeline(spark, root).matching.broker_votes)
+
+
+def transitive_person_links(spark, root) -> DataFrame:
+    p = Pipeline(spark, root)
+    return cl.transitive_person_links(p.matching.analyst_crosswalk, p.tables["persons"])
+
+
+# ---- learned scores --------------------------------------------------------------------------
+
+def pair_scores(p: Pipeline, reviewed: DataFrame, train_filter=None) -> DataFrame:
+    """Classifier scores for every matched or reviewed (speaker, analyst) pair.
+
+    ``train_filter`` optionally restricts the labelled rows used for fitting (for held-out checks).
+    """
+    candidates = p.matching.matches.select("transcriptpersonid", "amaskcd").unionByName(
+        reviewed.select("transcriptpersonid", "amaskcd"))
+    features = lr.pair_features(p.matching.matches, candidates, p.tables["persons"],
+                                p.forecast.panel, p.call.panel, p.matching.broker_crosswalk
+                                ).checkpoint()
+    labels = reviewed if train_filter is None else reviewed.where(train_filter)
+    model = lr.fit_pair_model(features, labels)
+    return lr.score_pairs(model, features, reviewed)
+
+
+def pair_match_classifier(spark, root) -> DataFrame:
+    reviewed = read_tables(spark, root, ("reviewed_pairs",))["reviewed_pairs"]
+    return pair_scores(Pipeline(spark, root), reviewed)
+
+
+def scored_analyst_crosswalk(spark, root) -> DataFrame:
+    return lr.scored_crosswalk(pair_match_classifier(spark, root))
+
+
+def broker_name_classifier(spark, root) -> DataFrame:
+    return lr.broker_name_classifier(Pipeline(spark, root).matching.broker_crosswalk)
+
+
+def match_weight_estimation(spark, root) -> DataFrame:
+    p = Pipeline(spark, root)
+    m = p.matching
+    exact = mt.candidate_pairs(m.call_input, m.forecast_input).select(
+        "transcriptpersonid", "companyofperson", "year", F.col("r_amaskcd").alias("amaskcd"),
+        F.col("r_estimid").alias("estimid"), F.col("r_analyst").alias("analyst"))
+    near = mt.near_surname_pairs(m.call_input, m.forecast_input).select(
+        "transcriptpersonid", "companyofperson", "year", F.col("r_amaskcd").alias("amaskcd"),
+        F.col("r_estimid").alias("estimid"), F.col("r_analyst").alias("analyst"))
+    comparisons = lr.candidate_comparisons(exact, near, p.tables["persons"], m.broker_crosswalk)
+    comparisons = comparisons.checkpoint()
+    return lr.pair_match_weights(comparisons, lr.estimate_weights(comparisons))

@@ -126,13 +126,19 @@ def unmatched_forecasts(call_input: DataFrame, forecast_input: DataFrame) -> Dat
         & (F.col("lname2") == F.col("_l")), "left_anti")
 
 
-def near_surname_matches(call_input: DataFrame, forecast_input: DataFrame) -> DataFrame:
-    """Same-block pairs the exact rule misses whose surnames are one edit apart."""
+def near_surname_pairs(call_input: DataFrame, forecast_input: DataFrame) -> DataFrame:
+    """Same-block (call row, forecast row) pairs, not matched exactly, whose surname is one edit
+    from the first or second roster surname. Forecast columns are prefixed with ``r_``."""
     calls = call_input.where(F.col("lname") != PARSE_ERROR)
     found = one_edit_pairs(calls, forecast_input, ["gvkey", "year"], "lname", "lname1").unionByName(
         one_edit_pairs(calls, forecast_input, ["gvkey", "year"], "lname", "lname2")).distinct()
-    missed = found.where((F.col("lname") != F.col("r_lname1"))
-                         & (F.col("r_lname2").isNull() | (F.col("lname") != F.col("r_lname2"))))
+    return found.where((F.col("lname") != F.col("r_lname1"))
+                       & (F.col("r_lname2").isNull() | (F.col("lname") != F.col("r_lname2"))))
+
+
+def near_surname_matches(call_input: DataFrame, forecast_input: DataFrame) -> DataFrame:
+    """Same-block pairs the exact rule misses whose surnames are one edit apart."""
+    missed = near_surname_pairs(call_input, forecast_input)
     via = F.when(F.levenshtein("lname", "r_lname1") == 1, "lname1").otherwise("lname2")
     return missed.select("transcriptpersonid", "companyofperson",
                          F.col("r_amaskcd").alias("amaskcd"), F.col("r_estimid").alias("estimid"),
