@@ -50,6 +50,10 @@ def shared_dir(spark: SparkSession) -> str:
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not path:
+        # A folder set at run time with SparkContext.setCheckpointDir.
+        current = spark.sparkContext._jsc.sc().getCheckpointDir()
+        path = current.get() if current.isDefined() else None
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage before running jobs "
