@@ -19,7 +19,7 @@ from crosswalker.plans import learning as lr
 from crosswalker.plans import matching as mt
 from crosswalker.plans import refresh as rf
 from crosswalker.plans import reports as rp
-from crosswalker.session import job_dir
+from crosswalker.session import dataset_key, fresh_dir, job_dir
 from crosswalker.sources import extracts as ex
 from crosswalker.sources.snapshots import as_date, read_snapshot, write_snapshot
 from crosswalker.sources.tables import CALL_TABLES, FORECAST_TABLES, PIPELINE_TABLES, read_tables
@@ -414,7 +414,7 @@ def match_weight_estimation(spark, root) -> DataFrame:
 def crosswalk_snapshot_write(spark, root, run_date=None) -> DataFrame:
     """Write the broker crosswalk under its run date and return that date's snapshot."""
     date = as_date(run_date or rf.today())
-    path = job_dir(spark, "snapshots", "broker_crosswalk")
+    path = job_dir(spark, "snapshots", dataset_key(root), "broker_crosswalk")
     write_snapshot(Pipeline(spark, root).matching.broker_crosswalk, path, date,
                    rf.written_order("broker_crosswalk"))
     return read_snapshot(spark, path, date)
@@ -423,14 +423,15 @@ def crosswalk_snapshot_write(spark, root, run_date=None) -> DataFrame:
 def crosswalk_refresh(spark, root, run_date=None) -> DataFrame:
     """The whole run with dated snapshots under the shared folder; resumable by run date."""
     tables = read_tables(spark, root, PIPELINE_TABLES)
-    return rf.refresh(tables, job_dir(spark, "snapshots"), run_date,
-                      handoff_root=job_dir(spark, "handoff"))
+    key = dataset_key(root)
+    return rf.refresh(tables, job_dir(spark, "snapshots", key), run_date,
+                      handoff_root=job_dir(spark, "handoff", key))
 
 
 def speaker_extract_ingest(spark, root) -> DataFrame:
     """Decode the raw speaker extract rows, write the speaker table, and return it."""
     raw = read_tables(spark, root, ("speaker_extract",), clean=False)["speaker_extract"]
-    path = job_dir(spark, "tables", "speakers")
+    path = fresh_dir(spark, "tables", "speakers")
     ex.decode_extract_rows(raw).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select(*ex.OUTPUT_COLUMNS)
 
@@ -439,4 +440,4 @@ def extract_transcode(spark, root) -> DataFrame:
     """One CSV per extract file, in that file's detected encoding; returns rows per file."""
     raw = read_tables(spark, root, ("speaker_extract",), clean=False)["speaker_extract"]
     decoded = ex.decode_extract_rows(raw).checkpoint()
-    return ex.transcode_files(decoded, job_dir(spark, "transcoded"))
+    return ex.transcode_files(decoded, fresh_dir(spark, "transcoded"))

@@ -7,6 +7,7 @@ restarted job, or a replacement executor, finds what an earlier attempt wrote.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -79,3 +80,8 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return path if os.path.isabs(path) else os.path.abspath(path)
+
+
+def dataset_key(root: str) -> str:
+    """A short stable name for an input folder, so outputs of different inputs never mix."""
+    return hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:12]
