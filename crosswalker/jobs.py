@@ -39,8 +39,10 @@ class Pipeline:
     def __init__(self, spark: SparkSession | None, root: str | None,
                  tables: dict[str, DataFrame] | None = None):
         self.tables = tables if tables is not None else read_tables(spark, root, PIPELINE_TABLES)
-        self.call = cs.CallSide(self.tables)
-        self.forecast = fs.ForecastSide(self.tables)
+        # Products of the whole pipeline read the panels and matches along several paths; each
+        # is written once on first use and read back from the shared folder.
+        self.call = cs.CallSide(self.tables, materialize=True)
+        self.forecast = fs.ForecastSide(self.tables, materialize=True)
         self.matching = mt.Matching(self.call, self.forecast)
 
     @classmethod

@@ -7,7 +7,7 @@ choice resting only on the tie-break deserves review.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosswalker.operators.dedupe import asc, desc, first_by
@@ -29,8 +29,10 @@ def vote_ties(votes: DataFrame, source: str, target: str, count: str = "n_matche
 
     Columns: source, top_votes, tied (ascending array), chosen (smallest tied target).
     """
-    top = votes.groupBy(source).agg(F.max(count).alias("top_votes"))
-    at_top = votes.join(top, source).where(F.col(count) == F.col("top_votes"))
+    # A source's votes (one row per target it voted for) are few, so a window over the source
+    # finds its top count without a second pass over the votes.
+    top = F.max(count).over(Window.partitionBy(source))
+    at_top = votes.select("*", top.alias("top_votes")).where(F.col(count) == F.col("top_votes"))
     ties = (at_top.groupBy(source, "top_votes")
             .agg(F.sort_array(F.collect_list(target)).alias("tied"))
             .where(F.size("tied") >= 2))
@@ -38,8 +40,12 @@ def vote_ties(votes: DataFrame, source: str, target: str, count: str = "n_matche
 
 
 def share_of_group(df: DataFrame, group: str, value: str, total: str, share: str) -> DataFrame:
-    """Adds the group total of ``value`` and each row's share of it (0 to 1)."""
-    totals = df.groupBy(group).agg(F.sum(value).alias(total))
-    return (df.join(totals, group, "left")
-            .withColumn(share, F.try_divide(F.col(value).cast("double"),
-                                            F.col(total).cast("double"))))
+    """Adds the group total of ``value`` and each row's share of it (0 to 1).
+
+    Used on winners (one row per source), where a group holds the sources that chose one target;
+    a window sum reads the rows once instead of joining them with their own totals.
+    """
+    totals = F.sum(value).over(Window.partitionBy(group))
+    with_total = df.select("*", totals.alias(total))
+    return with_total.withColumn(share, F.try_divide(F.col(value).cast("double"),
+                                                     F.col(total).cast("double")))

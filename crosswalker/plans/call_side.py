@@ -100,17 +100,24 @@ def enrichment_rows(links: DataFrame, persons: DataFrame, professionals: DataFra
     """
     people = persons.select("transcriptpersonid", "transcriptpersonname",
                             F.col("companyname").alias("_person_company"))
-    jobs = professionals.select("proid", F.col("companyname").alias("_pro_company"))
     with_person = links.join(people, "transcriptpersonid", "left")
-    # Only rows without an employer of their own look at professional records.
-    needs = with_person.where(F.col("_person_company").isNull())
-    has = with_person.where(F.col("_person_company").isNotNull())
-    fallback = (needs.join(jobs, "proid", "left")
-                .withColumn("companyofperson", F.col("_pro_company")))
-    own = has.withColumn("companyofperson", F.col("_person_company"))
-    cols = ["transcriptid", "transcriptpersonid", "proid", "companyid", "gvkey", "year",
-            "transcriptpersonname", "companyofperson"]
-    return own.select(cols).unionByName(fallback.select(cols))
+    # One left join does the fallback: only rows without an employer of their own and with a
+    # proid look up professional records. Every other row gets a key that matches nothing and is
+    # spread by a hash, so rows without a lookup never pile into one shuffle partition.
+    lookup = F.col("_person_company").isNull() & F.col("proid").isNotNull()
+    spread = F.xxhash64("transcriptid", "transcriptpersonid", "gvkey", "year")
+    keyed = with_person.select(
+        "*", lookup.alias("_lookup"),
+        F.when(lookup, F.col("proid")).otherwise(spread).alias("_lookup_key"))
+    jobs = professionals.where(F.col("proid").isNotNull()).select(
+        F.lit(True).alias("_job_lookup"), F.col("proid").alias("_job_key"),
+        F.col("companyname").alias("_pro_company"))
+    joined = keyed.join(jobs, (F.col("_lookup") == F.col("_job_lookup"))
+                        & (F.col("_lookup_key") == F.col("_job_key")), "left")
+    return joined.select("transcriptid", "transcriptpersonid", "proid", "companyid", "gvkey",
+                         "year", "transcriptpersonname",
+                         F.coalesce(F.col("_person_company"), F.col("_pro_company"))
+                         .alias("companyofperson"))
 
 
 def speaker_enrichment(links: DataFrame, persons: DataFrame, professionals: DataFrame) -> DataFrame:
@@ -153,9 +160,13 @@ def transcript_brokers(unfiltered_panel: DataFrame) -> DataFrame:
 class CallSide:
     """All call-side stages over one set of inputs, built on first use and shared by products."""
 
-    def __init__(self, t: dict[str, DataFrame], event_types=None):
+    def __init__(self, t: dict[str, DataFrame], event_types=None, materialize: bool = False):
+        """``materialize`` writes the unfiltered panel once (reliable checkpoint to the shared
+        folder) when it is first used, so products that read the panel along several paths (the
+        match and the broker universe) do not scan and shuffle the utterances again per path."""
         self.t = t
         self.event_types = event_types
+        self.materialize = materialize
 
     @cached_property
     def questions(self) -> DataFrame:
@@ -191,7 +202,8 @@ class CallSide:
 
     @cached_property
     def unfiltered_panel(self) -> DataFrame:
-        return panel_before_filter(self._enriched_rows)
+        panel = panel_before_filter(self._enriched_rows)
+        return panel.checkpoint() if self.materialize else panel
 
     @cached_property
     def panel(self) -> DataFrame:

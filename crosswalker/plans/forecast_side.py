@@ -134,9 +134,11 @@ def name_conflicts(pt_years: DataFrame, rec_years: DataFrame) -> DataFrame:
 class ForecastSide:
     """All forecast-side stages over one set of inputs, built on first use."""
 
-    def __init__(self, t: dict[str, DataFrame], us_only: bool = False):
+    def __init__(self, t: dict[str, DataFrame], us_only: bool = False, materialize: bool = False):
+        """``materialize`` writes the unfiltered panel once when first used (see CallSide)."""
         self.t = t
         self.us_only = us_only
+        self.materialize = materialize
 
     def _feed(self, name: str) -> DataFrame:
         feed = self.t[name]
@@ -166,7 +168,8 @@ class ForecastSide:
 
     @cached_property
     def unfiltered_panel(self) -> DataFrame:
-        return link_panel(self.reconciled, self.t["ticker_links"], self.t["security_links"])
+        panel = link_panel(self.reconciled, self.t["ticker_links"], self.t["security_links"])
+        return panel.checkpoint() if self.materialize else panel
 
     @cached_property
     def panel(self) -> DataFrame:

@@ -202,7 +202,9 @@ class Matching:
 
     @cached_property
     def matches(self) -> DataFrame:
-        return panel_matches(self.call_input, self.forecast_input)
+        matches = panel_matches(self.call_input, self.forecast_input)
+        # Matches feed both crosswalks and most reports; write them once when the sides do.
+        return matches.checkpoint() if getattr(self.call, "materialize", False) else matches
 
     @cached_property
     def broker_votes(self) -> DataFrame:
