@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from crosswalker.functions.names import PARSE_ERROR, add_roster_keys, add_speaker_keys
 from crosswalker.operators.dedupe import first_by
-from crosswalker.operators.match import match_any_key
+from crosswalker.operators.match import explode_keys, match_any_key
 from crosswalker.plans.call_side import VERSION_ORDER, is_final
 from crosswalker.plans.forecast_side import VALID_LINK_TYPES
 
@@ -78,9 +78,16 @@ def match_block_sizes(call_input: DataFrame, forecast_input: DataFrame) -> DataF
     """Rows per side and candidate pairs per (gvkey, year) block; pairs are counted, not built."""
     left = call_input.groupBy("gvkey", "year").agg(F.count(F.lit(1)).alias("left_rows"))
     right = forecast_input.groupBy("gvkey", "year").agg(F.count(F.lit(1)).alias("right_rows"))
-    pairs = match_any_key(call_input, forecast_input, ["gvkey", "year"], "lname",
-                          ["lname1", "lname2"])
-    matched = pairs.groupBy("gvkey", "year").agg(F.count(F.lit(1)).alias("matched_pairs"))
+    # Matched pairs per block = sum over surnames of (left rows) x (right rows offering it), so
+    # a block holding a large share of all rows is counted without building its pairs.
+    by_key = ["gvkey", "year", "_key"]
+    left_keys = (call_input.where(F.col("lname").isNotNull())
+                 .groupBy("gvkey", "year", F.col("lname").alias("_key"))
+                 .agg(F.count(F.lit(1)).alias("_l")))
+    right_keys = (explode_keys(forecast_input, ["lname1", "lname2"], "_key")
+                  .groupBy(*by_key).agg(F.count(F.lit(1)).alias("_r")))
+    matched = left_keys.join(right_keys, by_key).groupBy("gvkey", "year").agg(
+        F.sum(F.col("_l") * F.col("_r")).alias("matched_pairs"))
     blocks = left.join(right, ["gvkey", "year"]).join(matched, ["gvkey", "year"], "left")
     return blocks.select("gvkey", "year", "left_rows", "right_rows",
                          (F.col("left_rows") * F.col("right_rows")).alias("all_pairs"),
