@@ -454,6 +454,35 @@ SELECT 'forecast', t.ticker, t.year, CAST(count(DISTINCT p.gvkey) AS BIGINT),
 FROM tyl t JOIN pyl p ON t.permno = p.permno AND t.year = p.year
 WHERE p.gvkey IS NOT NULL GROUP BY t.ticker, t.year HAVING count(DISTINCT p.gvkey) >= 2""")
 
+
+def _latin1(col: str) -> str:
+    """Each byte of ``col`` as the character with that code point (ISO-8859-1 decoding)."""
+    return (f"array_to_string(list_transform(range(0, octet_length({col})), lambda i: "
+            f"chr(('0x' || substr(hex({col}), 2 * i + 1, 2))::INTEGER)), '')")
+
+
+def _decoded(col: str) -> str:
+    return f"NULLIF(rtrim(CASE WHEN utf8 THEN decode({col}) ELSE {_latin1(col)} END), '')"
+
+
+# A file is UTF-8 when every non-NULL value of both text columns decodes as UTF-8; otherwise all
+# of its values are read as Latin-1.
+SPEAKER_EXTRACT_INGEST_SQL = f"""
+WITH raw AS (
+  SELECT DISTINCT file_name, row_no, transcriptpersonid, transcriptpersonname, companyname
+  FROM speaker_extract),
+enc AS (
+  SELECT file_name,
+         bool_and((transcriptpersonname IS NULL OR try(decode(transcriptpersonname)) IS NOT NULL)
+                  AND (companyname IS NULL OR try(decode(companyname)) IS NOT NULL)) AS utf8
+  FROM raw GROUP BY file_name)
+SELECT file_name, row_no, CAST(transcriptpersonid AS BIGINT) AS transcriptpersonid,
+       {_decoded('transcriptpersonname')} AS transcriptpersonname,
+       {_decoded('companyname')} AS companyname,
+       CASE WHEN utf8 THEN 'utf-8' ELSE 'latin-1' END AS encoding
+FROM raw JOIN enc USING (file_name)
+"""
+
 QUERIES: dict[str, str] = {
     "analyst_questions": ANALYST_QUESTIONS_SQL,
     "latest_final_transcripts": LATEST_FINAL_TRANSCRIPTS_SQL,
@@ -504,4 +533,5 @@ QUERIES: dict[str, str] = {
     "analyst_broker_moves": ANALYST_BROKER_MOVES_SQL,
     "near_surname_matches": NEAR_SURNAME_MATCHES_SQL,
     "relink_fanout_audit": RELINK_FANOUT_AUDIT_SQL,
+    "speaker_extract_ingest": SPEAKER_EXTRACT_INGEST_SQL,
 }
