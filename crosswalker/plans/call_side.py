@@ -19,7 +19,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosswalker.operators.dedupe import asc, desc, first_by
+from crosswalker.operators.dedupe import desc, first_by
 from crosswalker.operators.intervals import link_by_year
 
 QUESTION_TYPE = 3          # transcript component type: question
