@@ -320,6 +320,10 @@ def analyst_broker_moves(spark, root) -> DataFrame:
     return an.analyst_broker_moves(forecast_side(spark, root).panel)
 
 
+def speaker_employer_moves(spark, root) -> DataFrame:
+    return an.speaker_employer_moves(call_side(spark, root).panel)
+
+
 def crosswalk_change_report(spark, root) -> DataFrame:
     tables = read_tables(spark, root, PIPELINE_TABLES)
     new = Pipeline.from_tables(tables).matching.broker_crosswalk

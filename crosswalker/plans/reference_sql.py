@@ -454,6 +454,18 @@ SELECT 'forecast', t.ticker, t.year, CAST(count(DISTINCT p.gvkey) AS BIGINT),
 FROM tyl t JOIN pyl p ON t.permno = p.permno AND t.year = p.year
 WHERE p.gvkey IS NOT NULL GROUP BY t.ticker, t.year HAVING count(DISTINCT p.gvkey) >= 2""")
 
+SPEAKER_EMPLOYER_MOVES_SQL = _with(_call_ctes(), select="""
+SELECT transcriptpersonid, year, prev_year, from_employer, to_employer FROM (
+  SELECT transcriptpersonid, year, companyofperson AS to_employer,
+         lag(year) OVER (PARTITION BY transcriptpersonid ORDER BY year) AS prev_year,
+         lag(companyofperson) OVER (PARTITION BY transcriptpersonid ORDER BY year) AS from_employer
+  FROM (SELECT transcriptpersonid, year, companyofperson, row_number() OVER (
+          PARTITION BY transcriptpersonid, year ORDER BY count(*) DESC, companyofperson) AS rn
+        FROM pan WHERE companyofperson IS NOT NULL AND year IS NOT NULL
+        GROUP BY transcriptpersonid, year, companyofperson)
+  WHERE rn = 1)
+WHERE prev_year IS NOT NULL AND from_employer <> to_employer""")
+
 
 def _latin1(col: str) -> str:
     """Each byte of ``col`` as the character with that code point (ISO-8859-1 decoding)."""
@@ -534,4 +546,5 @@ QUERIES: dict[str, str] = {
     "near_surname_matches": NEAR_SURNAME_MATCHES_SQL,
     "relink_fanout_audit": RELINK_FANOUT_AUDIT_SQL,
     "speaker_extract_ingest": SPEAKER_EXTRACT_INGEST_SQL,
+    "speaker_employer_moves": SPEAKER_EMPLOYER_MOVES_SQL,
 }
