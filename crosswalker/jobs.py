@@ -324,6 +324,12 @@ def speaker_employer_moves(spark, root) -> DataFrame:
     return an.speaker_employer_moves(call_side(spark, root).panel)
 
 
+def analyst_tenure(spark, root) -> DataFrame:
+    p = Pipeline(spark, root)
+    return an.analyst_tenure(p.forecast.panel, p.call.panel, p.matching.analyst_crosswalk,
+                             p.matching.broker_crosswalk)
+
+
 def crosswalk_change_report(spark, root) -> DataFrame:
     tables = read_tables(spark, root, PIPELINE_TABLES)
     new = Pipeline.from_tables(tables).matching.broker_crosswalk

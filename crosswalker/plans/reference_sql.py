@@ -466,6 +466,18 @@ SELECT transcriptpersonid, year, prev_year, from_employer, to_employer FROM (
   WHERE rn = 1)
 WHERE prev_year IS NOT NULL AND from_employer <> to_employer""")
 
+ANALYST_TENURE_SQL = _with(*_ALL, select="""
+SELECT amaskcd, estimid, f.forecast_first_year, f.forecast_last_year, c.call_first_year,
+       c.call_last_year
+FROM (SELECT amaskcd, estimid, min(year) AS forecast_first_year, max(year) AS forecast_last_year
+      FROM fpan GROUP BY amaskcd, estimid) f
+FULL JOIN (SELECT x.amaskcd, b.estimid, min(p.year) AS call_first_year,
+                  max(p.year) AS call_last_year
+           FROM pan p JOIN axw x USING (transcriptpersonid)
+           JOIN bxw b ON b.companyofperson = p.companyofperson AND b.estimid IS NOT NULL
+           WHERE p.year IS NOT NULL
+           GROUP BY x.amaskcd, b.estimid) c USING (amaskcd, estimid)""")
+
 
 def _latin1(col: str) -> str:
     """Each byte of ``col`` as the character with that code point (ISO-8859-1 decoding)."""
@@ -547,4 +559,5 @@ QUERIES: dict[str, str] = {
     "relink_fanout_audit": RELINK_FANOUT_AUDIT_SQL,
     "speaker_extract_ingest": SPEAKER_EXTRACT_INGEST_SQL,
     "speaker_employer_moves": SPEAKER_EMPLOYER_MOVES_SQL,
+    "analyst_tenure": ANALYST_TENURE_SQL,
 }
