@@ -8,7 +8,6 @@ restarted job, or a replacement executor, finds what an earlier attempt wrote.
 from __future__ import annotations
 
 import hashlib
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,30 +35,24 @@ def build_session(master: str | None = None, app_name: str = "crosswalker",
     return builder.getOrCreate()
 
 
-def apply_recommended_conf(spark: SparkSession) -> None:
-    """Set the runtime SQL options of RECOMMENDED_CONF on an existing session."""
-    for key, value in RECOMMENDED_CONF.items():
-        try:
-            spark.conf.set(key, value)
-        except Exception:
-            # A static option cannot change on a running session; the job still runs.
-            pass
-
-
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; raises when the cluster names none."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not path:
-        # A folder set at run time with SparkContext.setCheckpointDir.
-        current = spark.sparkContext._jsc.sc().getCheckpointDir()
-        path = current.get() if current.isDefined() else None
+    """The shared folder named by ``spark.checkpoint.dir``; raises when the cluster names none.
+
+    A folder set at run time with ``SparkContext.setCheckpointDir`` counts too. Every call in a
+    session returns the same path.
+    """
+    context = spark.sparkContext
+    current = context._jsc.sc().getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getConf().get("spark.checkpoint.dir")
+    if path and current.isEmpty():
+        context.setCheckpointDir(path)
+    if not path and current.isDefined():
+        # Spark keeps its own checkpoints in a new folder inside the one it was given.
+        path = current.get().rstrip("/").rpartition("/")[0]
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage before running jobs "
             "that write snapshots, hand-off files or stream state")
-    spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
@@ -73,15 +66,6 @@ def fresh_dir(spark: SparkSession, *parts: str) -> str:
     return job_dir(spark, *parts, uuid.uuid4().hex)
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system form of ``path`` when it is on a local disk, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path if os.path.isabs(path) else os.path.abspath(path)
-
-
 def dataset_key(root: str) -> str:
     """A short stable name for an input folder, so outputs of different inputs never mix."""
     return hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:12]

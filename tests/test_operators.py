@@ -124,3 +124,30 @@ def test_votes_winner_ties_and_shares(spark):
     shares = {(r.src, r.dst): r.share for r in
               share_of_group(votes, "src", "n_matches", "total", "share").collect()}
     assert shares[("x", "A")] == 0.5 and shares[("y", "C")] == 1.0
+
+
+def test_components_of_a_long_chain_with_shuffled_ids(spark):
+    ids = list(range(10_000))
+    random.Random(5).shuffle(ids)
+    df = spark.createDataFrame(list(itertools.pairwise(ids)), "src long, dst long")
+    got = connected_components(df)
+    assert got.where("component = 0").count() == 10_000
+    assert got.count() == 10_000
+
+
+def test_components_of_text_ids_with_a_hub(spark):
+    edges = [("hub", f"leaf{i}") for i in range(500)] + [("x", "y"), ("z", "z")]
+    df = spark.createDataFrame(edges, "src string, dst string")
+    got = {r.node: r.component for r in connected_components(df).collect()}
+    assert {got[f"leaf{i}"] for i in range(500)} == {"hub"} == {got["hub"]}
+    assert (got["x"], got["y"], got["z"]) == ("x", "x", "z")
+
+
+def test_no_edges_give_no_components(spark):
+    assert connected_components(spark.createDataFrame([], "src long, dst long")).isEmpty()
+
+
+def test_shared_dir_stays_the_same(spark):
+    from crosswalker.session import shared_dir
+
+    assert shared_dir(spark) == shared_dir(spark)
