@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosswalker.llm import (byte_bpe, contamination, line_dedup, simhash, token_counts,
-                              toxicity)
+from crosswalker.llm import (byte_bpe, chat_format, chat_layouts, contamination, line_dedup, simhash,
+                              suffix_tree_lm, token_counts, toxicity)
 
 # Near-duplicates: words per shingle, and bits in which linked fingerprints may differ.
 SHINGLE_WORDS = 4
@@ -79,3 +79,33 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
         F.col("id").alias("doc_id"),
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         F.col("component").alias("component_id"))
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Digests of every conversation as read back from its training text.
+
+    ``conversations`` has one row per turn: conv_id, turn, role and text. Turns come in order of
+    their number, missing numbers first; turns with the same number in order of role and text.
+    """
+    records = conversations.groupBy("conv_id").agg(
+        F.array_sort(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
+    made = (chat_layouts.canonical_turns(records)
+            .select("conv_id", chat_format.formatted(F.col("canonical")).alias("made"))
+            .withColumn("back", chat_format.read_back(F.col("made"))))
+    turns = F.transform("back.turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return (made.withColumn("learned", F.array_join("back.learned", ""))
+            .select("conv_id", F.size("back.turns").cast("long").alias("n_turns"),
+                    _hash(F.array_join(turns, "")).alias("turns_sha256"),
+                    F.char_length("learned").cast("long").alias("loss_chars"),
+                    _hash(F.col("learned")).alias("loss_sha256"),
+                    F.char_length("made.text").cast("long").alias("formatted_chars")))
+
+
+def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable each document's tokens are, by their frequencies and by the suffix tree."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    teaches = suffix_tree_lm.learnable(F.col("doc_id"))
+    model = suffix_tree_lm.fit(docs.where(teaches))
+    return suffix_tree_lm.score(docs, model).select(
+        "doc_id", (~teaches).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
