@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosswalker.llm import (byte_bpe, chat_format, chat_layouts, contamination, line_dedup, simhash,
-                              suffix_tree_lm, token_counts, toxicity)
+from crosswalker.llm import (byte_bpe, chat_format, chat_layouts, contamination, line_dedup,
+                             nearest_vectors, simhash, suffix_tree_lm, token_counts, toxicity)
 
 # Near-duplicates: words per shingle, and bits in which linked fingerprints may differ.
 SHINGLE_WORDS = 4
@@ -109,3 +109,10 @@ def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     return suffix_tree_lm.score(docs, model).select(
         "doc_id", (~teaches).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For one in fifty vectors, the five others with the highest inner product."""
+    vectors = _table(spark, folder, "embeddings").select(
+        F.col("vec_id").alias("id"), nearest_vectors.scaled(F.col("embedding"), 256).alias("point"))
+    return nearest_vectors.top_k(vectors, vectors.where(F.col("id") % 50 == 0), 5)
