@@ -8,9 +8,9 @@ ones are kept, and their document frequencies come from all documents.
 The examples form an inverted index: each term's weights lie in blocks of ``BLOCK`` examples with
 the largest weight of every block beside them. For a text, the sum of these maxima bounds what any
 example of a block can reach; blocks are opened from the highest bound down, until no bound beats
-the nearest examples found. Their votes, weighted by similarity, give a raw score; a monotone step
-function fitted on the examples' own scores (each without its own vote) turns it into the observed
-share of toxic texts. The nearest examples are returned as evidence.
+the nearest examples found. Their votes, weighted by similarity, give a raw score; a monotone
+function fitted on the examples' own scores (each without its own vote) turns it into the share of
+toxic texts observed there. The nearest examples are returned as evidence.
 
 The index takes at most 4 * MAX_TERMS * MAX_EXAMPLES bytes whatever the data, so it is shipped to
 every task. Texts are scored independently of each other, by their text alone.
@@ -108,7 +108,7 @@ class Model:
     postings: np.ndarray  # [term, block, place in block]
     block_max: np.ndarray  # [term, block]
     blank_vote: float  # of texts without any term
-    steps: tuple[np.ndarray, np.ndarray]  # raw votes and the shares observed from there on
+    steps: tuple[np.ndarray, np.ndarray]  # raw votes and the shares of toxic texts observed there
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, besides: int = -1,
                 k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
@@ -135,26 +135,25 @@ class Model:
         if not len(found):
             return self.blank_vote
         power = similarity * self.weights[found]
-        return float(power @ self.labels[found] / power.sum())
+        return round(float(power @ self.labels[found] / power.sum()), 9)
 
     def calibrated(self, vote: float) -> float:
-        starts, shares = self.steps
-        return float(shares[max(0, np.searchsorted(starts, vote, "right") - 1)])
+        return float(np.interp(vote, *self.steps))
 
 
 def _steps(votes: np.ndarray, labels: np.ndarray, weights: np.ndarray):
-    """The non-decreasing step function of the vote that is closest to the labels."""
+    """Points of the non-decreasing function of the vote that is closest to the labels."""
     if not len(votes):
         return np.zeros(1), np.zeros(1)
-    runs: list[list[float]] = []  # start, weight, share
+    runs: list[list[float]] = []  # mean vote, weight, share
     values, place = np.unique(votes, return_inverse=True)
     total = np.bincount(place, weights)
     for start, weight, toxic in zip(values, total, np.bincount(place, weights * labels)):
         runs.append([start, weight, toxic / weight])
         while len(runs) > 1 and runs[-2][2] >= runs[-1][2]:
-            _, w, share = runs.pop()
-            runs[-1][2] = (runs[-1][2] * runs[-1][1] + share * w) / (runs[-1][1] + w)
-            runs[-1][1] += w
+            (v, w, share), (low, below, rate) = runs.pop(), runs.pop()
+            runs.append([(low * below + v * w) / (below + w), below + w,
+                         (rate * below + share * w) / (below + w)])
     return np.array([run[0] for run in runs]), np.array([run[2] for run in runs])
 
 
