@@ -27,7 +27,7 @@ import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crosswalker.llm.flat_text import flat, slices, spread
+from crosswalker.llm.flat_text import flat, runs, slices, spread
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # The split pattern that the rank file was made with.
@@ -76,10 +76,10 @@ def encode(texts: pa.Array, coder: tiktoken.Encoding) -> tuple[np.ndarray, np.nd
     coded = [coder.encode_ordinary(piece.decode()) for piece in pieces.dictionary.to_pylist()]
     lengths = np.fromiter(map(len, coded), np.int64, len(coded))
     which = pieces.indices.to_numpy()
-    runs = lengths[which]
+    sizes = lengths[which]
     ids = np.fromiter(itertools.chain.from_iterable(coded), np.uint32)[
-        spread((np.cumsum(lengths) - lengths)[which], runs)]
-    return ids, np.concatenate([[0], np.cumsum(runs)])[np.searchsorted(cuts, ends)]
+        spread((np.cumsum(lengths) - lengths)[which], sizes)]
+    return ids, np.concatenate([[0], np.cumsum(sizes)])[np.searchsorted(cuts, ends)]
 
 
 def token_ids(ranks: bytes) -> Callable[[Column], Column]:
@@ -88,8 +88,9 @@ def token_ids(ranks: bytes) -> Callable[[Column], Column]:
     @F.arrow_udf("binary")
     def packed_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            ids, ends = encode(texts, encoding(ranks))
-            yield slices(ids.astype("<u4").view(np.uint8), ends * 4, pa.binary())
+            parts = (encode(part, encoding(ranks)) for part in runs(texts))
+            yield pa.concat_arrays([slices(ids.astype("<u4").view(np.uint8), ends * 4, pa.binary())
+                                    for ids, ends in parts])
 
     return packed_ids
 
@@ -100,7 +101,8 @@ def token_count(ranks: bytes) -> Callable[[Column], Column]:
     @F.arrow_udf("long")
     def counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.array(np.diff(encode(texts, encoding(ranks))[1]))
+            yield pa.array(np.concatenate([np.diff(encode(part, encoding(ranks))[1])
+                                           for part in runs(texts)]))
 
     return counts
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,6 +25,17 @@ def flat(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[ends[0]:ends[-1]], ends - ends[0]
 
 
+def runs(texts: pa.Array, size: int = 1 << 22) -> Iterator[pa.Array]:
+    """The texts in order, in parts of about ``size`` bytes, so that work on a part stays small.
+
+    A longer text is a part with the few texts before it. An empty array is one part.
+    """
+    _, ends = flat(texts)
+    starts = np.flatnonzero(np.diff(ends[:-1] // size)) + 1
+    for start, end in zip([0, *starts], [*starts, len(texts)]):
+        yield texts.slice(start, end - start)
+
+
 def slices(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType | None = None) -> pa.Array:
     """An Arrow array of the byte strings that ``offsets`` cut ``data`` into."""
     wide = len(data) > np.iinfo(np.int32).max

@@ -68,9 +68,10 @@ def drop_common_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         docs.select(F.col(id_col).alias("id"), F.posexplode(keys).alias("line_no", "key"))
         .where(F.char_length("key") >= min_chars)
         .select("id", "line_no", F.xxhash64("key").alias("h1"), F.hash("key").alias("h2")), "lines")
-    common = (lines.groupBy("h1", "h2")
-              .agg(F.count_distinct("id").alias("n_docs"), F.max("id").alias("keeper"))
-              .where(F.col("n_docs") >= min_docs).drop("n_docs"))
+    # Written, so that the join can split the rows of a line that very many documents hold.
+    common = landed(lines.groupBy("h1", "h2")
+                    .agg(F.count_distinct("id").alias("n_docs"), F.max("id").alias("keeper"))
+                    .where(F.col("n_docs") >= min_docs).drop("n_docs"), "common_lines")
     gone = (lines.join(common, ["h1", "h2"]).where(F.col("id") != F.col("keeper"))
             .groupBy("id").agg(F.collect_set("line_no").alias("gone")))
     rows = docs.select(F.struct("*").alias("row"), F.split(text, "\n", -1).alias("lines"))

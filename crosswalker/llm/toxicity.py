@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosswalker.llm.flat_text import flat
+from crosswalker.llm.flat_text import flat, runs
 
 MAX_EXAMPLES = 4096
 MAX_TERMS = 512
@@ -58,6 +58,10 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def distinct_grams(texts: pa.Array) -> pa.Array:
     """The different grams of each text."""
+    return pa.concat_arrays([_distinct_grams(part) for part in runs(texts)])
+
+
+def _distinct_grams(texts: pa.Array) -> pa.Array:
     codes, whose = _grams(texts)
     keys = np.unique(whose.astype(np.uint64) << np.uint64(32) | codes)
     ends = np.searchsorted(keys >> np.uint64(32), np.arange(len(texts) + 1))
@@ -81,6 +85,14 @@ class Terms:
 
     def counts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(text number, term number, occurrences), ordered by text and term."""
+        found, before = [], 0
+        for part in runs(texts):
+            text, term, n = self._counts(part)
+            found.append((text + before, term, n))
+            before += len(part)
+        return tuple(np.concatenate(column) for column in zip(*found))
+
+    def _counts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         codes, whose = _grams(texts)
         term = self.table[self._slots(codes)]
         maybe = np.flatnonzero(term >= 0)
