@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosswalker.llm import (byte_bpe, chat_format, chat_layouts, contamination, line_dedup,
-                             nearest_vectors, simhash, suffix_tree_lm, token_counts, toxicity)
+                             nearest_vectors, repeated_passages, simhash, suffix_tree_lm,
+                             token_counts, toxicity)
 
 # Near-duplicates: words per shingle, and bits in which linked fingerprints may differ.
 SHINGLE_WORDS = 4
@@ -116,3 +117,10 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     vectors = _table(spark, folder, "embeddings").select(
         F.col("vec_id").alias("id"), nearest_vectors.scaled(F.col("embedding"), 256).alias("point"))
     return nearest_vectors.top_k(vectors, vectors.where(F.col("id") % 50 == 0), 5)
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings that occur earlier in the corpus."""
+    found = repeated_passages.drop_repeats(_table(spark, folder, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans",
+                        _hash(F.col("kept")).alias("kept_sha256"))
