@@ -1,8 +1,8 @@
 """Surname and given-name match keys, as native Spark column expressions.
 
-Speaker names on calls are free text ("Patrick J. Forkin III", "Analyst for Jeff Shelton",
-"Spencer Wang – Credit Suisse"); analyst names on forecast rosters are upper-case surnames padded
-to a fixed width with an initial ("BOSSHARD      E"), or two-person teams ("PRICE/PRICE   J").
+Speaker names on calls are free text ("Nora T. Quillfeather II", "Analyst for Oto Brackwater",
+"Ines Marlow – Harbour Bank"); analyst names on forecast rosters are upper-case surnames padded
+to a fixed width with an initial ("TAMBLYN       O"), or two-person teams ("FENN/AKERS    R").
 Both are reduced to surname keys that the match joins on. The rules are applied in order; they
 decide which rows match, so known quirks are kept (a particle found inside a given name, a roster
 surname cut at an embedded "IV"). Everything runs on the JVM inside whole-stage code generation.
@@ -36,15 +36,15 @@ def _finish(token: Column) -> Column:
     return F.when(token == "", F.lit(PARSE_ERROR)).when(key != "", key)
 
 
-# Speaker rule 2: a period is deleted when the name's last non-whitespace character is a period
-# (the period itself, or one further right).
-FINAL_PERIOD_RULE = rf"\.(?={WS}*\z|[\s\S]*\.{WS}*\z)"
+# Speaker rule 2: all periods are deleted when the last non-whitespace character is one.
+FINAL_PERIOD = rf"\.{WS}*\z"
 
 
 def _speaker_core(name: Column) -> Column:
     """Rules 1 to 4: the cleaned name that both keys are taken from."""
     no_digits = F.regexp_replace(name, r"\p{Nd}+", "")
-    no_periods = F.regexp_replace(no_digits, FINAL_PERIOD_RULE, "")
+    no_periods = F.when(no_digits.rlike(FINAL_PERIOD), F.replace(no_digits, F.lit("."), F.lit(""))
+                        ).otherwise(no_digits)
     denoised = F.regexp_replace(no_periods, SPEAKER_NOISE, "")
     head = F.regexp_replace(denoised, SPEAKER_TAIL, "")
     return F.substring_index(head, SPEAKER_STANDIN, -1)

@@ -398,7 +398,7 @@ LEFT JOIN (SELECT x.amaskcd, s.year, count(DISTINCT k.transcriptcomponentid) AS
            JOIN components k ON k.transcriptid = s.transcriptid
             AND k.transcriptpersonid = s.transcriptpersonid
             AND k.transcriptcomponenttypeid = 3 AND k.speakertypeid = 3
-           GROUP BY ALL) q USING (amaskcd, year)
+           GROUP BY ALL) q ON q.amaskcd = c.amaskcd AND q.year IS NOT DISTINCT FROM c.year
 WHERE c.n_calls >= 1""")
 BROKER_QUESTION_SHARE_SQL = _with(*_ALL, select="""
 SELECT year, CAST(rank AS INTEGER) AS rank, estimid, n_speaker_calls, share FROM (

@@ -24,3 +24,17 @@ def test_speaker_employer_moves(spark):
     panel = spark.createDataFrame(rows, CALL_PANEL_SCHEMA)
     got = sorted(tuple(r) for r in speaker_employer_moves(panel).collect())
     assert got == [(1, 2020, 2018, "Acme Securities", "Beta Capital")]
+
+
+def test_questions_of_events_without_a_date_are_counted(spark):
+    from crosswalker.plans.analytics import analyst_question_counts
+
+    components = spark.createDataFrame(
+        [(i, t, 1, 3, 3) for i, t in enumerate([10, 10, 11])] + [(0, 10, 1, 3, 3)],
+        "transcriptcomponentid long, transcriptid long, transcriptpersonid long, "
+        "transcriptcomponenttypeid int, speakertypeid int")
+    links = spark.createDataFrame([(10, 1, "a", None), (11, 1, "a", 2020)],
+                                  "transcriptid long, transcriptpersonid long, gvkey string, year int")
+    crosswalk = spark.createDataFrame([(1, 7, 1)], "transcriptpersonid long, amaskcd long, n_votes long")
+    got = {tuple(r) for r in analyst_question_counts(components, links, crosswalk).collect()}
+    assert got == {(7, None, 1, 2), (7, 2020, 1, 1)}

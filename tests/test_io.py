@@ -114,3 +114,19 @@ def test_refresh_after_a_stop_equals_one_uninterrupted_run(spark, data_root, tmp
         a = read_snapshot(spark, str(tmp_path / "full" / product), date)
         b = read_snapshot(spark, str(stopped / product), date)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, product
+
+
+def test_csv_keeps_edge_blanks_and_large_ids(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from crosswalker.sources.csv import read_csv_text, read_typed_csv, write_csv
+
+    rows = [("  leading", "9007199254740993"), ("trailing\t ", "12.0"), (" both ", "1.5"), ("x", "bad")]
+    write_csv(spark.createDataFrame(rows, "name string, id string"), str(tmp_path / "out"))
+    back = read_csv_text(spark, str(tmp_path / "out"), ["name", "id"]).collect()
+    assert sorted(tuple(r) for r in back) == sorted(rows)
+    schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("id", T.LongType())])
+    typed = {r.name: (r.id, r.bad_fields) for r in
+             read_typed_csv(spark, str(tmp_path / "out"), schema).collect()}
+    assert typed == {"  leading": (9007199254740993, 0), "trailing\t ": (12, 0), " both ": (None, 1),
+                     "x": (None, 1)}

@@ -6,78 +6,54 @@ import pytest
 
 from crosswalker.functions.names import add_roster_keys, add_speaker_keys
 
-# Speaker names as they appear on call transcripts, with (fname, lname). Two names carry a
-# mis-decoded apostrophe ('â€™'), as badly decoded files show it; '\t' and '\xa0' are a tab and a
-# no-break space.
+# Invented speaker names, one or more for each rule, with (fname, lname). '\t' and '\xa0' are a tab
+# and a no-break space; one name carries a mis-decoded apostrophe.
 SPEAKER_VECTORS = [
-    ("Alex Brand", "ALEX", "BRAND"),
-    ("(Actavian Popescu?)", "ACTAVIAN", "POPESCU"),
-    ("Adam B. Frisch", "ADAM", "FRISCH"),
-    ("Analyst for Bev Dijinson", "BEV", "DIJINSON"),
-    ("Bonnie K.Wachtel", "BONNIE", "WACHTEL"),
-    ("Brooks O’Neil", "BROOKS", "ONEIL"),
-    ("John", "JOHN", "JOHN"),
-    ("Mark R. Gulley", "MARK", "GULLEY"),
-    ("P. J. Juvekar", "P", "JUVEKAR"),
-    ("Patrick J. Forkin III", "PATRICK", "FORKIN"),
-    ("K.C. Ambrecht", "KC", "AMBRECHT"),
-    ("Vern Essi, Jr.", "VERN", "ESSI"),
-    ("Judson\xa0E.\xa0Bailey", "JUDSON", "BAILEY"),
-    ("E. Russell McAllister from Merriman", "E", "MCALLISTER"),
-    ("Joseph B. Nadol, III", "JOSEPH", "NADOL"),
-    ("Eric J. Grubelich, CFA", "ERIC", "GRUBELICH"),
-    ("Robert McCarthy, Jr.", "ROBERT", "MCCARTHY"),
-    ("J. Van Rhee", "J", "VANRHEE"),
-    ("C. Todd Maiden", "C", "MAIDEN"),
-    ("John Yurning(?)", "JOHN", "YURNING"),
-    ("Kim De Paoli", "KIM", "DEPAOLI"),
-    ("Morton Oâ€™Tool Smith", "MORTON", "SMITH"),
-    ("Shannon O'Callaghan", "SHANNON", "OCALLAGHAN"),
-    ("Daniel Oâ€™Sullivan", "DANIEL", "OSULLIVAN"),
-    ("Allan Gould for Jeff Shelton", "JEFF", "SHELTON"),
-    ("Oscar Cabrera with Goldman Sachs", "OSCAR", "CABRERA"),
-    ("Irit Elrad-Jakoby", "IRIT", "ELRADJAKOBY"),
-    ("Erika Penala -", "ERIKA", "PENALA"),
-    ("William Di Tullio", "WILLIAM", "DITULLIO"),
-    ("Operator.\t", "OPERATOR", "OPERATOR"),
-    ("Saravanan V.N.", "SARAVANAN", "VN"),
-    ("Dmitry Trembovolsky – Goldman Sachs Group Inc....\t", "DMITRY", "TREMBOVOLSKY"),
-    ("Spencer Wang – Credit Suisse\t", "SPENCER", "WANG"),
-    ("[ph] Sutanto Widjaja (58:02)\t", "PH", "WIDJAJA"),
-    ("Jason Late - Ares Management Limited; Managing...\t", "JASON", "LATE"),
-    ("Robert Van Den Broek", "ROBERT", "VANDENBROEK"),
-    ("Jason L.;Loews Corporation;Analyst", "JASON", "Error"),
+    ("Tilda Moss", "TILDA", "MOSS"),
+    ("Quentin", "QUENTIN", "QUENTIN"),
+    ("Edda R. Lindgrove", "EDDA", "LINDGROVE"),
+    ("\xa0Otis\xa0F.\xa0Garrowby\t", "OTIS", "GARROWBY"),
+    ("Petra Holm 12:07", "PETRA", "HOLM"),
+    ("(Milo Tarn?)", "MILO", "TARN"),
+    ("Sela Ash-Burrow", "SELA", "ASHBURROW"),
+    ("Ivo Crane II", "IVO", "CRANE"),
+    ("Ruth Ember, Sr.", "RUTH", "EMBER"),
+    ("Gil Thorne, CFA", "GIL", "THORNE"),
+    ("Dora Finch from Lakeside", "DORA", "FINCH"),
+    ("Noel Birch with Lakeside Partners", "NOEL", "BIRCH"),
+    ("Ines Marlow – Harbour Bank", "INES", "MARLOW"),
+    ("Jonas Pike - Harbour Bank; Director", "JONAS", "PIKE"),
+    ("Vera Lund of Harbour Bank", "VERA", "LUND"),
+    ("Tess Arbor for Oto Brackwater", "OTO", "BRACKWATER"),
+    ("Maud O'Tarrow", "MAUD", "OTARROW"),
+    ("Rolf Oâ€™Quill", "ROLF", "OQUILL"),
+    ("Greta Van Loon", "GRETA", "VANLOON"),
+    ("Paul Van Den Moor", "PAUL", "VANDENMOOR"),
+    ("Elsa Di Corvo", "ELSA", "DICORVO"),
     # Quirks the rules keep on purpose.
-    ("Heidi Wood", "HEIDI", "DIWOOD"),          # a particle found inside the given name
-    ("Jan Van Der Berg", "JAN", "VANDER"),      # only one word follows the particle
-    ("John Smith Jr.", "JOHN", "JR"),           # the final period goes before suffixes are cut
-    ("Ann Beckwith", "ANN", "BECK"),            # 'with' starts an affiliation even inside a word
-    ("Ann Lee CFA", "ANN", "CFA"),              # a title without a comma stays
-    ("José Muñoz", "JOS", "MUOZ"),              # letters outside ASCII are dropped from keys
+    ("Trudi Marsh", "TRUDI", "DIMARSH"),          # a particle found inside the given name
+    ("Otto Van Der Moor", "OTTO", "VANDER"),      # only one word follows the particle
+    ("Karl Moss Jr.", "KARL", "JR"),              # the final period goes before suffixes are cut
+    ("Lou Askwith", "LOU", "ASK"),                # 'with' starts an affiliation even inside a word
+    ("Lou Ask CFA", "LOU", "CFA"),                # a title without a comma stays
+    ("Zoë Brûlart", "ZO", "BRLART"),              # letters outside ASCII are dropped from keys
 ]
 
-# Roster names as forecast feeds carry them, with (lname1, lname2).
+# Invented roster names, with (lname1, lname2).
 ROSTER_VECTORS = [
-    ("PRICE/PRICE   J", "PRICE", "PRICE"),
-    ("GARCIA-CANTER J", "GARCIACANTER", None),
-    ("DE VERTEUIL   I", "DEVERTEUIL", None),
-    ("DEATHERAGE/MASSICK", "DEATHERAGE", "MASSICK"),
-    ("BOSSHARD      E", "BOSSHARD", None),
-    ("MCALENNEY,JR. E", "MCALENNEY", None),
-    ("WELLS III     H", "WELLS", None),
-    ("NICKLIN", "NICKLIN", None),
-    ("LEISURE-TOURI", "LEISURETOURI", None),
-    ("HUNTER BYRNE  M", "HUNTERBYRNE", None),
-    ("WOLFENBERGER  M", "WOLFENBERGER", None),
-    ("VAN DEN BROEK R", "VANDENBROEK", None),
-    ("YOUNG/C. BARN", "YOUNG", "C. BARN"),
-    ("O'BRIEN       K", "OBRIEN", None),
-    ("WARNER-WILKE  C", "WARNERWILKE", None),
-    ("MOUSSATOS, PH.D.   L", "MOUSSATOS", None),
-    ("SULLIVAN      D", "SULL", None),             # cut at an embedded 'IV'
-    ("IVES          D", None, None),               # cut to nothing
-    ("VAN DYKE", "VANDYK", None),                  # the last character is taken for an initial
-    ("O'HARA/LEE/KIM", "O'HARA", "LEE"),           # team names keep punctuation; a third is ignored
+    ("TAMBLYN       O", "TAMBLYN", None),
+    ("MOSS", "MOSS", None),
+    ("FENN/AKERS    R", "FENN", "AKERS"),
+    ("LINDGROVE/TARN", "LINDGROVE", "TARN"),
+    ("ASH-BURROW    S", "ASHBURROW", None),
+    ("DE CORVO      E", "DECORVO", None),
+    ("EMBER,SR.     R", "EMBER", None),
+    ("CRANE III     I", "CRANE", None),
+    ("O'TARROW      M", "OTARROW", None),
+    ("OLIVERSEN     D", "OL", None),               # cut at an embedded 'IV'
+    ("IVERSHAM      D", None, None),               # cut to nothing
+    ("VAN MOOR", "VANMOO", None),                  # the last character is taken for an initial
+    ("O'TARN/FOX/LUND", "O'TARN", "FOX"),          # team names keep punctuation; a third is ignored
 ]
 
 

@@ -20,15 +20,15 @@ def roster_keys(spark, names):
 
 def test_plain_and_decorated_speaker_names(spark):
     got = speaker_keys(spark, [
-        "John Smith",
-        "Patrick J. Forkin III",
-        "Analyst for Jeff Shelton",
-        "Spencer Wang – Credit Suisse",
-        "Mary Jones, CFA",
-        "Ann Lee from Acme Securities",
+        "Tilda Moss",
+        "Nora T. Quillfeather II",
+        "Analyst for Oto Brackwater",
+        "Ines Marlow – Harbour Bank",
+        "Una Pell, CFA",
+        "Lars Tuck from Acme Securities",
     ])
-    assert got == [("JOHN", "SMITH"), ("PATRICK", "FORKIN"), ("JEFF", "SHELTON"),
-                   ("SPENCER", "WANG"), ("MARY", "JONES"), ("ANN", "LEE")]
+    assert got == [("TILDA", "MOSS"), ("NORA", "QUILLFEATHER"), ("OTO", "BRACKWATER"),
+                   ("INES", "MARLOW"), ("UNA", "PELL"), ("LARS", "TUCK")]
 
 
 def test_surname_particles_stay_with_the_surname(spark):
@@ -43,7 +43,7 @@ def test_missing_and_unparseable_speaker_names(spark):
 
 
 def test_roster_names_single_and_team(spark):
-    got = roster_keys(spark, ["BOSSHARD      E", "PRICE/PRICE   J", "SMITH", "O'NEIL        P",
+    got = roster_keys(spark, ["TAMBLYN       O", "FENN/AKERS    R", "MOSS", "O'QUILL       P",
                               None])
-    assert got == [("BOSSHARD", None), ("PRICE", "PRICE"), ("SMITH", None), ("ONEIL", None),
+    assert got == [("TAMBLYN", None), ("FENN", "AKERS"), ("MOSS", None), ("OQUILL", None),
                    (None, None)]
