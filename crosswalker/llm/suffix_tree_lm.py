@@ -151,34 +151,42 @@ class Tree:
         return totals
 
 
-def _tree(rows: list[tuple[int, int, int, int]]) -> Tree:
-    """The tree of (length, context, next byte, count) rows of all frequent contexts."""
-    counts: dict[tuple[int, int], np.ndarray] = {(0, 0): np.zeros(_SYMBOLS)}
-    for length, context, symbol, n in rows:
-        counts.setdefault((length, context), np.zeros(_SYMBOLS))[symbol] = n
-    root = counts[0, 0]
-    smooth = {(0, 0): (root + 0.5) / (root.sum() + 0.5 * _SYMBOLS)}
-    kept = {(0, 0)}
-
-    def shorter(key):  # the nearest byte is the lowest of the number, the farthest one is dropped
-        return key[0] - 1, key[1] & ((1 << 8 * (key[0] - 1)) - 1)
-
-    for key in sorted(counts)[1:]:
-        seen, above = counts[key], smooth[shorter(key)]
-        smooth[key] = (seen + PRIOR * above) / (seen.sum() + PRIOR)
-        share = seen / seen.sum()
-        held = share > 0
-        if (share[held] * np.log(share[held] / above[held])).sum() >= MIN_DIVERGENCE:
-            while key not in kept:
-                kept.add(key)
-                key = shorter(key)
-    number = {key: place + 1 for place, key in enumerate(sorted(kept))}
-    longer = np.zeros((len(kept) + 1, _SYMBOLS), np.int32)
-    scores = np.zeros((len(kept) + 1, _SYMBOLS), np.float32)
-    for key, place in number.items():
-        scores[place] = np.log10(smooth[key])
-        if key[0]:
-            longer[number[shorter(key)], key[1] >> 8 * (key[0] - 1)] = place
+def _tree(levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Tree:
+    """The tree of all frequent contexts; ``levels`` has (contexts, next bytes, counts) by length.
+
+    A context is a number whose lowest byte is the nearest one: the top byte is dropped to shorten it.
+    """
+    names, parents, smooth, kept = [], [], [], []
+    for length, (contexts, symbols, n) in enumerate(levels):
+        name, row = np.unique(contexts, return_inverse=True)
+        name = name if length else np.zeros(1, np.int64)
+        seen = np.zeros((len(name), _SYMBOLS), np.float32)
+        seen[row, symbols] = n
+        total = seen.sum(axis=1, keepdims=True)
+        if length == 0:
+            parents.append(np.zeros(1, np.int64))
+            smooth.append((seen + 0.5) / (total + 0.5 * _SYMBOLS))
+            kept.append(np.ones(1, bool))
+        else:
+            parents.append(np.searchsorted(names[-1], name & ((1 << 8 * (length - 1)) - 1)))
+            above = smooth[-1][parents[-1]]
+            share = n / total[row, 0]
+            gain = share * np.log(share / above[row, symbols])
+            kept.append(np.bincount(row, gain, len(name)) >= MIN_DIVERGENCE)
+            above *= PRIOR
+            seen += above
+            smooth.append(seen / (total + PRIOR))
+        names.append(name)
+    for length in range(len(levels) - 1, 0, -1):
+        kept[length - 1][parents[length][kept[length]]] = True
+    number = np.split(np.cumsum(np.concatenate(kept)), np.cumsum([len(k) for k in kept])[:-1])
+    scores = np.concatenate([np.zeros((1, _SYMBOLS), np.float32),
+                             *(np.log10(table[keep]) for table, keep in zip(smooth, kept))])
+    longer = np.zeros(scores.shape, np.int32)
+    for length in range(1, len(levels)):
+        keep = kept[length]
+        shorter = number[length - 1][parents[length][keep]]
+        longer[shorter, names[length][keep] >> 8 * (length - 1)] = number[length][keep]
     return Tree(longer, scores)
 
 
@@ -201,17 +209,17 @@ def fit(texts: DataFrame, text_col: str = "text") -> Model:
     n_positions, ends = grams.agg(
         F.coalesce(F.sum("n"), F.lit(0)),
         F.coalesce(F.sum(F.when(F.col("gram").bitwiseAND(0xFF) == _END, F.col("n"))), F.lit(0))).first()
-    rows = []
+    levels = []
     for length in range(MAX_CONTEXT, -1, -1):  # each length sums up what the longer one has left
         gram = F.col("gram").bitwiseAND(F.lit((1 << 8 * (length + 1)) - 1))
         grams = landed(grams.groupBy(gram.alias("gram")).agg(F.sum("n").alias("n")), "grams")
-        nexts = grams.select(F.lit(length).alias("length"), F.shiftright("gram", 8).alias("context"),
+        nexts = grams.select(F.shiftright("gram", 8).alias("context"),
                              F.col("gram").bitwiseAND(0xFF).alias("symbol"), "n")
         frequent = (nexts.groupBy("context").agg(F.sum("n").alias("total"))
                     .where(F.col("total") >= MIN_SHARE * n_positions).drop("total"))
-        found = nexts.join(frequent, "context").select("length", "context", "symbol", "n").toPandas()
-        rows += found.itertuples(index=False, name=None)
-    tree = _tree(rows)
+        found = nexts.join(frequent, "context").select("context", "symbol", "n").toArrow()
+        levels.append(tuple(column.to_numpy() for column in found.columns))
+    tree = _tree(levels[::-1])
     return Model(tree, words, n_words + ends, different + (ends > 0), ends)
 
 

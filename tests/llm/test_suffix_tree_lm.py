@@ -45,12 +45,14 @@ def test_longest_context_and_sums_to_one():
               for _ in range(200)]
     lines = lm.Lines(bodies)
     grams, n = np.unique(lm._grams(lines), return_counts=True)
-    rows = Counter()
-    for gram, count in zip(grams.tolist(), n.tolist()):
-        for length in range(lm.MAX_CONTEXT + 1):
-            part = gram & ((1 << 8 * (length + 1)) - 1)
-            rows[length, part >> 8, part & 255] += count
-    tree = lm._tree([(*key, count) for key, count in rows.items()])
+    levels = []
+    for length in range(lm.MAX_CONTEXT + 1):
+        rows = Counter()
+        for gram, count in zip(grams.tolist(), n.tolist()):
+            rows[gram & ((1 << 8 * (length + 1)) - 1)] += count
+        found = np.array([*rows])
+        levels.append((found >> 8, found & 255, np.array([*rows.values()])))
+    tree = lm._tree(levels)
     assert np.allclose((10.0 ** tree.scores[1:]).sum(axis=1), 1, atol=1e-4)
     whole = tree.score(lines)
     for body, score in zip(bodies[:20], whole):
