@@ -188,6 +188,8 @@ def _placed(rows: DataFrame, size: int) -> DataFrame:
     """``rows`` in packed blocks, numbered from 0 by the column place."""
     once = (rows.where(F.col("id").isNotNull() & F.col("point").isNotNull())
             .groupBy("id").agg(F.min("point").alias("point")))
+    # Full blocks, however many partitions the grouping above was dealt over.
+    once = once.coalesce(-(-once.count() // size) or 1)
     packed = landed(once.mapInArrow(_packed(size), _PACKED)
                     .withColumn("number", F.monotonically_increasing_id()), "vectors")
     # Only the blocks' numbers are put in order; there is one for every ``size`` rows.
