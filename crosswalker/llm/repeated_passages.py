@@ -7,9 +7,12 @@ segments: the bytes of all strings with one anchor. Strings can repeat only betw
 anchors are equal.
 
 Most repeats are whole segments: of equal segments all but the first lose their strings without
-looking at a byte, so a passage that a million documents hold is one segment here. Where one anchor
-has segments that differ (at the edges of a repeated passage), their suffixes are sorted by the
-linear grouping construction, and strings that start equal suffixes are repeats of the first.
+looking at a byte. That is settled first among texts read together, so a passage that a million
+documents hold is sent on only once for every few megabytes of text. Where one anchor has segments
+that differ (at the edges of a repeated passage), they are cut into zones: strings that hold the
+anchor at about the same place, and so share most of their bytes. Zones that share these bytes but
+differ beside them have their suffixes sorted by the linear grouping construction, and strings that
+start equal suffixes are repeats of the first.
 """
 
 from __future__ import annotations
@@ -18,7 +21,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosswalker.llm.flat_text import flat, runs
@@ -27,10 +31,12 @@ from crosswalker.sources.scratch import landed
 
 LENGTH = 100
 GRAM = 32
-SORTED_AT_ONCE = 1 << 16  # bytes, or one anchor's segments if they are more
+ZONE = 23  # places of the anchor in a string that count as one zone
+SORTED_AT_ONCE = 1 << 16  # bytes, or one group of zones if they are more
 _BASE = 0x9E3779B97F4A7C15
-_SEGMENT = pa.struct([("start", pa.int32()), ("size", pa.int32()), ("anchor", pa.int64()),
-                      ("content", pa.int64())])
+_NO_ID = -(1 << 63)
+_SEGMENT = pa.struct([("start", pa.int32()), ("size", pa.int32()), ("offset", pa.int32()),
+                      ("anchor", pa.int64()), ("content", pa.int64())])
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -45,7 +51,12 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 
 def segments(texts: pa.Array) -> pa.Array:
-    """The segments of each text: start and size in bytes, hashes of the anchor and of all bytes."""
+    """The segments of each text: start and size in bytes, the anchor's offset, and hashes of the
+    anchor and of all bytes.
+
+    Segments that repeat one further left in ``texts`` have no hashes; neighbours among them are one.
+    The texts must come in order of their ids.
+    """
     data, ends = flat(texts)
     n = len(data)
     if n < LENGTH:
@@ -72,10 +83,17 @@ def segments(texts: pa.Array) -> pa.Array:
     content = _mixed((sums[stops] - sums[starts]) * inverse[starts]
                      + _mixed(offset << np.uint64(32) | (stops - starts).astype(np.uint64)))
     own = whose[starts]
+    copy = np.ones(len(starts), bool)
+    copy[np.unique(content, return_index=True)[1]] = False
+    joined = np.concatenate([[False], copy[1:] & copy[:-1] & (own[1:] == own[:-1])])[:len(starts)]
+    heads = np.flatnonzero(~joined)
+    stops = stops[np.concatenate([heads[1:], [len(starts)]]) - 1] if len(heads) else stops
+    starts, own, copy = starts[heads], own[heads], copy[heads]
     rows = pa.StructArray.from_arrays(
         [pa.array((starts - ends[own]).astype(np.int32)), pa.array((stops - starts).astype(np.int32)),
-         pa.array(grams[anchor[starts]].view(np.int64)), pa.array(content.view(np.int64))],
-        fields=list(_SEGMENT))
+         pa.array(offset[heads].astype(np.int32)),
+         pa.array(grams[anchor[starts]].view(np.int64), mask=copy),
+         pa.array(content[heads].view(np.int64), mask=copy)], fields=list(_SEGMENT))
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(own, np.arange(len(texts) + 1))
                                              .astype(np.int32)), rows)
 
@@ -101,23 +119,55 @@ def repeats(rows: list[tuple[int, int, bytes]]) -> Iterator[tuple[int, int, int]
         start = end
 
 
-def _sorted_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (anchor, id, start, bytes) in order of the anchor, sorted some anchors at a time."""
-    def found(rows) -> pa.RecordBatch:
-        spans = list(repeats(rows))
+def _zone_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Repeats among rows (core, id, start, bytes) in order of the first three; only rows with one core can
+    share strings."""
+    def found(spans: list[tuple[int, int, int]]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array([span[i] for span in spans], pa.int64())
                                            for i in range(3)], ["id", "start", "end"])
 
-    rows, size, last = [], 0, None
+    differ, size = [], 0  # zones to sort, of whole groups
+    group: dict[bytes, tuple[int, int]] = {}  # the first place of each zone with the core at hand
+    last = None
     for batch in batches:
-        for anchor, i, start, part in zip(*(column.to_pylist() for column in batch.columns)):
-            if size >= SORTED_AT_ONCE and anchor != last:
-                yield found(rows)
-                rows, size = [], 0
-            rows.append((i, start, part))
-            size, last = size + len(part), anchor
-    if rows:
-        yield found(rows)
+        copies = []
+        for core, i, start, part in zip(*(column.to_pylist() for column in batch.columns)):
+            if core != last:
+                if len(group) > 1:
+                    differ += [(*place, zone) for zone, place in group.items()]
+                    size += sum(map(len, group))
+                group, last = {}, core
+                if size >= SORTED_AT_ONCE:
+                    copies += repeats(differ)
+                    differ, size = [], 0
+            if part in group:
+                copies.append((i, start, start + len(part)))
+            else:
+                group[part] = (i, start)
+        yield found(copies)
+    if len(group) > 1:
+        differ += [(*place, zone) for zone, place in group.items()]
+    if differ:
+        yield found(list(repeats(differ)))
+
+
+def _zones(parts: DataFrame) -> DataFrame:
+    """Rows (id, text, part) as (core, id, start, bytes), one for each zone of the part.
+
+    A string whose anchor is ``depth`` bytes from its start lies in zone ``depth / ZONE``. All strings
+    of a zone share its core, the bytes from the last one's start to the first one's end.
+    """
+    deepest = F.col("part.offset")
+    lowest = deepest - F.col("part.size") + LENGTH
+    zones = F.sequence(F.floor(lowest / ZONE).cast("int"), F.floor(deepest / ZONE).cast("int"))
+    anchor = F.col("part.start") + deepest
+    high = F.least(deepest, F.col("zone") * ZONE + ZONE - 1)
+    low = F.greatest(lowest, F.col("zone") * ZONE)
+    raw = F.col("text").cast("binary")
+    core = F.substring(raw, anchor - F.col("zone") * ZONE + 1, F.lit(LENGTH - ZONE + 1))
+    return parts.select("id", "text", "part", F.explode(zones).alias("zone")).select(
+        F.xxhash64("part.anchor", "zone", core).alias("core"), "id", (anchor - high).alias("start"),
+        F.substring(raw, anchor - high + 1, high - low + LENGTH).alias("bytes"))
 
 
 def _kept(text: str | None, starts: list[int], ends: list[int]) -> dict:
@@ -139,28 +189,31 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     on the input, not on what is left of it. Ids must be integers and different. Missing texts are
     empty.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-
-    @F.arrow_udf("array<struct<start: int, size: int, anchor: long, content: long>>")
-    def cut(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([segments(part) for part in runs(batch)])
-
-    found = landed(texts.select("id", F.inline(cut("text"))), "segments")
-    first = landed(found.groupBy("anchor", "content").agg(
-        F.min(F.struct("id", "start", "size")).alias("first"), F.count(F.lit(1)).alias("n")), "first")
-    copies = (found.join(first.where("n > 1").select("anchor", "content", "first"), ["anchor", "content"])
-              .where(F.struct("id", "start", "size") != F.col("first"))
-              .select("id", "start", (F.col("start") + F.col("size")).alias("end")))
-    several = landed(first.groupBy("anchor").agg(F.count(F.lit(1)).alias("n_contents"))
-                     .where("n_contents > 1").select("anchor"), "anchors")
-    differ = (first.join(several, "anchor").groupBy("first.id").agg(
-        F.collect_list(F.struct("anchor", "first.start", "first.size")).alias("parts")))
-    raw = F.col("text").cast("binary")
-    edges = (texts.join(differ, "id").select("id", raw.alias("raw"), F.explode("parts").alias("part"))
-             .select("part.anchor", "id", "part.start", F.substring(
-                 "raw", F.col("part.start") + 1, F.col("part.size")).alias("bytes"))
-             .repartition("anchor").sortWithinPartitions("anchor")
-             .mapInArrow(_sorted_repeats, "id long, start long, end long"))
+    # Ids that can't be missing let both joins below share one shuffle of the texts.
+    number = F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID))
+    texts = docs.select(number.alias("id"), F.col(text_col).alias("text"))
+
+    @F.arrow_udf("array<struct<start: int, size: int, offset: int, anchor: long, content: long>>")
+    def cut(ids: pa.Array, batch: pa.Array) -> pa.Array:
+        order = pc.sort_indices(ids)
+        found = pa.concat_arrays([segments(part) for part in runs(batch.take(order))])
+        return found.take(pc.sort_indices(order))
+
+    pieces = texts.select("id", F.inline(cut("id", "text"))).withColumn(
+        "anchor", F.coalesce("anchor", F.xxhash64("id", "start")))
+    same_anchor = Window.partitionBy("anchor").orderBy("content", "id", "start")
+    whole = same_anchor.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    found = landed(
+        pieces.withColumn("copy", F.col("content").isNull()
+                          | F.coalesce(F.lag("content").over(same_anchor) == F.col("content"), F.lit(False)))
+        .withColumn("differ", F.first("content", True).over(whole) != F.last("content", True).over(whole))
+        .where("copy or differ").drop("content", "differ"), "repeated_segments")
+    copies = found.where("copy").select("id", "start", (F.col("start") + F.col("size")).alias("end"))
+    differ = found.where("not copy").groupBy("id").agg(
+        F.collect_list(F.struct("anchor", "start", "size", "offset")).alias("parts"))
+    edges = (_zones(texts.join(differ, "id").select("id", "text", F.explode("parts").alias("part")))
+             .repartition("core").sortWithinPartitions("core", "id", "start")
+             .mapInArrow(_zone_repeats, "id long, start long, end long"))
     spans = copies.unionByName(edges).groupBy("id").agg(
         F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
 
@@ -171,5 +224,5 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                         pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()),
                                    ("n_spans", pa.int64()), ("kept", pa.binary())]))
 
-    return texts.join(spans, "id", "left").select("id", kept("text", "starts", "ends").alias("k")).select(
-        "id", "k.*")
+    return texts.join(spans, "id", "left").select(
+        F.nullif("id", F.lit(_NO_ID)).alias("id"), kept("text", "starts", "ends").alias("k")).select("id", "k.*")
