@@ -1,5 +1,8 @@
 """The job catalog: each function takes a session and the folder holding the input tables, reads
-what it needs with declared schemas, and returns the lazy result DataFrame.
+what it needs with declared schemas, and returns the result DataFrame.
+
+Panels, lists and crosswalks are saved as snapshots under the run date, and what is returned reads
+the snapshot. Running such a job again on the same day replaces it, so use a result before that.
 
 Jobs share plan objects (``CallSide``, ``ForecastSide``, ``Matching``) so a product built from
 several stages is one Spark plan; Catalyst prunes the columns and stages a job does not use.
@@ -21,6 +24,8 @@ from crosswalker.plans import refresh as rf
 from crosswalker.plans import reports as rp
 from crosswalker.session import dataset_key, fresh_dir, job_dir
 from crosswalker.sources import extracts as ex
+from crosswalker.sources.csv import write_csv
+from crosswalker.sources.scratch import landed
 from crosswalker.sources.snapshots import as_date, read_snapshot, write_snapshot
 from crosswalker.sources.tables import CALL_TABLES, FORECAST_TABLES, PIPELINE_TABLES, read_tables
 
@@ -50,6 +55,14 @@ class Pipeline:
         return cls(None, None, tables)
 
 
+def published(df: DataFrame, root: str, product: str, run_date=None) -> DataFrame:
+    """``df``, saved as the snapshot of ``product`` for the run date (today) and read back from it."""
+    date = as_date(run_date or rf.today())
+    path = job_dir(df.sparkSession, "snapshots", dataset_key(root), product)
+    write_snapshot(df, path, date, rf.written_order(product))
+    return read_snapshot(df.sparkSession, path, date).drop("run_date")
+
+
 # ---- call side -------------------------------------------------------------------------------
 
 def analyst_questions(spark, root) -> DataFrame:
@@ -73,7 +86,18 @@ def speaker_enrichment(spark, root) -> DataFrame:
 
 
 def transcript_panel(spark, root) -> DataFrame:
-    return call_side(spark, root).panel
+    """The call-side panel, saved with its analyst and broker lists and the rows of each stage."""
+    side = cs.CallSide(read_tables(spark, root, CALL_TABLES), materialize=True)
+    # The stages that are counted are written once, and the panel reads them from there.
+    side.questions, side.events = landed(side.questions, "questions"), landed(side.events, "events")
+    panel = published(side.panel, root, "transcript_panel")
+    published(side.analysts, root, "transcript_analysts")
+    published(side.brokers, root, "transcript_brokers")
+    published(rp.stage_row_counts({
+        "analyst_questions": side.questions, "latest_final_transcripts": side.events,
+        "event_firm_links": side.linked_events, "unfiltered_panel": side.unfiltered_panel,
+        "transcript_panel": panel}), root, "transcript_panel_stages")
+    return panel
 
 
 def transcript_panel_core_events(spark, root) -> DataFrame:
@@ -81,11 +105,11 @@ def transcript_panel_core_events(spark, root) -> DataFrame:
 
 
 def transcript_analysts(spark, root) -> DataFrame:
-    return call_side(spark, root).analysts
+    return published(call_side(spark, root).analysts, root, "transcript_analysts")
 
 
 def transcript_brokers(spark, root) -> DataFrame:
-    return call_side(spark, root).brokers
+    return published(call_side(spark, root).brokers, root, "transcript_brokers")
 
 
 # ---- forecast side ---------------------------------------------------------------------------
@@ -107,20 +131,29 @@ def permno_year_links(spark, root) -> DataFrame:
     return forecast_side(spark, root).permno_years
 
 
+def _published_forecasts(spark, root, us_only: bool, suffix: str) -> DataFrame:
+    side = fs.ForecastSide(read_tables(spark, root, FORECAST_TABLES), us_only, materialize=True)
+    published(side.analysts, root, "forecast_analysts" + suffix)
+    published(side.brokers, root, "forecast_brokers" + suffix)
+    return published(side.panel, root, "forecast_panel" + suffix)
+
+
 def forecast_panel(spark, root) -> DataFrame:
-    return forecast_side(spark, root).panel
+    """The forecast-side panel, saved with its analyst and broker lists."""
+    return _published_forecasts(spark, root, False, "")
 
 
 def forecast_panel_us(spark, root) -> DataFrame:
-    return forecast_side(spark, root, us_only=True).panel
+    """The panel of US firms only, saved with lists of its own."""
+    return _published_forecasts(spark, root, True, "_us")
 
 
 def forecast_analysts(spark, root) -> DataFrame:
-    return forecast_side(spark, root).analysts
+    return published(forecast_side(spark, root).analysts, root, "forecast_analysts")
 
 
 def forecast_brokers(spark, root) -> DataFrame:
-    return forecast_side(spark, root).brokers
+    return published(forecast_side(spark, root).brokers, root, "forecast_brokers")
 
 
 def forecast_name_conflicts(spark, root) -> DataFrame:
@@ -140,11 +173,19 @@ def roster_name_keys(spark, root) -> DataFrame:
 
 
 def transcript_match_input(spark, root) -> DataFrame:
-    return mt.transcript_match_input(call_side(spark, root).panel)
+    """The call-side match input; the panel with all its name keys is handed off as UTF-8 CSV."""
+    panel = landed(call_side(spark, root).panel, "transcript_panel")
+    write_csv(rp.transcript_handoff(panel),
+              fresh_dir(spark, "handoff", dataset_key(root), "transcript"), "utf-8")
+    return mt.transcript_match_input(panel)
 
 
 def forecast_match_input(spark, root) -> DataFrame:
-    return mt.forecast_match_input(forecast_side(spark, root).panel)
+    """The forecast-side match input; the panel with all its name keys is handed off as Latin-1 CSV."""
+    panel = landed(forecast_side(spark, root).panel, "forecast_panel")
+    write_csv(rp.forecast_handoff(panel),
+              fresh_dir(spark, "handoff", dataset_key(root), "forecast"), "latin-1")
+    return mt.forecast_match_input(panel)
 
 
 def panel_matches(spark, root) -> DataFrame:
@@ -156,7 +197,7 @@ def broker_votes(spark, root) -> DataFrame:
 
 
 def broker_crosswalk(spark, root) -> DataFrame:
-    return Pipeline(spark, root).matching.broker_crosswalk
+    return published(Pipeline(spark, root).matching.broker_crosswalk, root, "broker_crosswalk")
 
 
 def broker_crosswalk_min_share(spark, root) -> DataFrame:
@@ -164,7 +205,7 @@ def broker_crosswalk_min_share(spark, root) -> DataFrame:
 
 
 def analyst_crosswalk(spark, root) -> DataFrame:
-    return Pipeline(spark, root).matching.analyst_crosswalk
+    return published(Pipeline(spark, root).matching.analyst_crosswalk, root, "analyst_crosswalk")
 
 
 def broker_vote_ties(spark, root) -> DataFrame:
@@ -204,7 +245,8 @@ def broker_match_rate(spark, root) -> DataFrame:
 
 def broker_coverage_by_year(spark, root) -> DataFrame:
     p = Pipeline(spark, root)
-    return rp.broker_coverage_by_year(p.call.panel, p.forecast.panel)
+    return published(rp.broker_coverage_by_year(p.call.panel, p.forecast.panel), root,
+                     "broker_coverage_by_year")
 
 
 def broker_year_class_counts(spark, root) -> DataFrame:
@@ -264,7 +306,16 @@ def input_duplicate_report(spark, root) -> DataFrame:
 
 
 def input_validation(spark, root) -> DataFrame:
-    return rp.validation_counts(read_tables(spark, root, PIPELINE_TABLES))
+    """Rows that break each presence rule.
+
+    They are saved as the snapshot ``quarantine`` with the rules broken; the other rows of each input
+    are saved as ``clean_<table>``, with text trimmed as every job reads it.
+    """
+    checked = {name: rp.with_broken_rules(df, rp.validation_rules()[name])
+               for name, df in read_tables(spark, root, PIPELINE_TABLES).items()}
+    for name, df in checked.items():
+        published(df.where(F.size("rules_broken") == 0).drop("rules_broken"), root, f"clean_{name}")
+    return rp.validation_counts(published(rp.quarantined(checked), root, "quarantine"))
 
 
 def transcript_version_audit(spark, root) -> DataFrame:

@@ -111,13 +111,20 @@ def encoding_audit(call_panel: DataFrame) -> DataFrame:
         (name.contains("Ã") | name.contains("â€")).alias("has_mojibake"))
 
 
-def handoff_frames(call_panel: DataFrame, forecast_panel: DataFrame) -> dict[str, DataFrame]:
-    """The two hand-off tables with their name keys, before any key filter."""
-    transcript = add_speaker_keys(call_panel).select(
+def transcript_handoff(call_panel: DataFrame) -> DataFrame:
+    """The call-side hand-off table: the panel with its name keys, before any key filter."""
+    return add_speaker_keys(call_panel).select(
         "transcriptpersonid", "proid", "companyofperson", "year", "gvkey", "fname", "lname")
-    forecast = add_roster_keys(forecast_panel).select(
+
+
+def forecast_handoff(forecast_panel: DataFrame) -> DataFrame:
+    """The forecast-side hand-off table: the panel with its name keys, before any key filter."""
+    return add_roster_keys(forecast_panel).select(
         "ticker", "estimid", "amaskcd", "year", "permno", "gvkey", "analyst", "lname1", "lname2")
-    return {"transcript": transcript, "forecast": forecast}
+
+
+def handoff_frames(call_panel: DataFrame, forecast_panel: DataFrame) -> dict[str, DataFrame]:
+    return {"transcript": transcript_handoff(call_panel), "forecast": forecast_handoff(forecast_panel)}
 
 
 def column_widths(df: DataFrame, file: str) -> DataFrame:
@@ -187,17 +194,25 @@ def with_broken_rules(df: DataFrame, rules: dict[str, Column]) -> DataFrame:
     return df.withColumn("rules_broken", broken)
 
 
-def validation_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    frames = []
-    for name, rules in validation_rules().items():
-        df = tables[name]
-        counts = df.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(rule)
-                          for rule, cond in rules.items()])
-        frames.append(counts.select(F.explode(F.array(*[
-            F.struct(F.lit(name).alias("table_name"), F.lit(rule).alias("rule"),
-                     F.col(rule).cast("long").alias("n_rows")) for rule in rules])).alias("v")
-        ).select("v.*"))
-    return union_all(frames)
+def quarantined(checked: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, rules_broken, row) of all rows that break a rule; the row is JSON, NULLs included."""
+    return union_all([
+        df.where(F.size("rules_broken") > 0).select(
+            F.lit(name).alias("table_name"), "rules_broken",
+            F.to_json(F.struct(*[c for c in df.columns if c != "rules_broken"]),
+                      {"ignoreNullFields": "false"}).alias("row"))
+        for name, df in checked.items()])
+
+
+def validation_counts(quarantine: DataFrame) -> DataFrame:
+    """Rows in quarantine for every table and rule, 0 where none broke it."""
+    rules = quarantine.sparkSession.createDataFrame(
+        [(name, rule) for name, rules in validation_rules().items() for rule in rules],
+        "table_name string, rule string")
+    broken = (quarantine.select("table_name", F.explode("rules_broken").alias("rule"))
+              .groupBy("table_name", "rule").agg(F.count(F.lit(1)).alias("n")))
+    return rules.join(broken, ["table_name", "rule"], "left").select(
+        "table_name", "rule", F.coalesce("n", F.lit(0)).cast("long").alias("n_rows"))
 
 
 # ---- versions and links ----------------------------------------------------------------------
