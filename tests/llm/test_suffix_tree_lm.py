@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from crosswalker.llm import suffix_tree_lm as lm
 
@@ -39,30 +40,59 @@ def test_counts_and_base_scores(spark, monkeypatch):
         assert got[i].score < 0
 
 
-def test_longest_context_and_sums_to_one():
-    rng = random.Random(1)
-    bodies = [" ".join(rng.choice(["abra", "cadabra", "a", "ba"]) for _ in range(40)).encode().split()
-              for _ in range(200)]
-    lines = lm.Lines(bodies)
-    grams, n = np.unique(lm._grams(lines), return_counts=True)
-    levels = []
-    for length in range(lm.MAX_CONTEXT + 1):
-        rows = Counter()
-        for gram, count in zip(grams.tolist(), n.tolist()):
-            rows[gram & ((1 << 8 * (length + 1)) - 1)] += count
-        found = np.array([*rows])
-        levels.append((found >> 8, found & 255, np.array([*rows.values()])))
-    tree = lm._tree(levels)
-    assert np.allclose((10.0 ** tree.scores[1:]).sum(axis=1), 1, atol=1e-4)
-    whole = tree.score(lines)
-    for body, score in zip(bodies[:20], whole):
-        data, total = b"\n" * lm.MAX_CONTEXT + b" ".join([*body, b"\n"]), 0.0
+def _reference(bodies):
+    """A function that scores a text by the definition, after a check that distributions sum to one."""
+    seen = {}
+    for data in bodies:
+        for place in range(lm.MAX_CONTEXT, len(data)):
+            for length in range(lm.MAX_CONTEXT + 1):
+                seen.setdefault(data[place - length:place], Counter())[data[place]] += 1
+    n = seen[b""].total()
+    smooth = {b"": (np.array([seen[b""][i] for i in range(256)]) + 0.5) / (n + 128)}
+    kept = {b""}
+    for context in sorted(seen, key=len)[1:]:
+        total = seen[context].total()
+        if total >= lm.MIN_COUNT:
+            above = smooth[context[1:]]
+            own = np.array([seen[context][i] for i in range(256)])
+            smooth[context] = (own + lm.PRIOR * above) / (total + lm.PRIOR)
+            assert math.isclose(smooth[context].sum(), 1)
+            if sum(x / total * math.log(x / total / y) for x, y in zip(own, above) if x) >= lm.MIN_DIVERGENCE:
+                kept.update(context[i:] for i in range(len(context)))
+
+    def score(data):
+        total = 0.0
         for place in range(lm.MAX_CONTEXT, len(data)):
-            state, back = 1, 1
-            while back <= lm.MAX_CONTEXT and tree.longer[state, data[place - back]]:
-                state, back = tree.longer[state, data[place - back]], back + 1
-            total += tree.scores[state, data[place]]
-        assert math.isclose(total, score, rel_tol=1e-5)
+            length = max(i for i in range(lm.MAX_CONTEXT + 1) if data[place - i:place] in kept)
+            total += math.log10(smooth[data[place - length:place]][data[place]])
+        return total
+
+    return score
+
+
+@pytest.mark.parametrize("hot_steps", [1 << 23, 100, 0])
+def test_scores_in_the_longest_kept_context(spark, monkeypatch, hot_steps):
+    rng = random.Random(1)
+    texts = [" ".join(rng.choice(["abra", "cadabra", "a", "ba", "zebra"]) for _ in range(40))
+             for _ in range(100)]
+    docs = spark.createDataFrame([*enumerate([*texts, "zebu abraca", "ü"])], "doc_id int, text string")
+    monkeypatch.setattr(lm, "HOT_STEPS", hot_steps)  # the rest is looked up by joins
+    model = lm.fit(docs.where("doc_id < 100"))
+    assert len(model.tree.steps) <= hot_steps and (model.rare_steps is None) == (hot_steps > 100)
+    data = [b"\n" * lm.MAX_CONTEXT + b" ".join([*r.text.encode().split(), b"\n"]) for r in docs.collect()]
+    expected = _reference(data[:100])
+    for row in lm.score(docs, model).collect():
+        assert math.isclose(row.score, expected(data[row.doc_id]), rel_tol=1e-5)
+
+
+def test_contexts_stay_however_large_the_corpus(spark):
+    common = [(i, "the same words over and over " * 3000) for i in range(60)]
+    rare = [(100 + i, "qxzj") for i in range(40)]
+    docs = spark.createDataFrame(common + rare, "doc_id int, text string")
+    model = lm.fit(docs)
+    number = lm.MAX_CONTEXT << 48 | int.from_bytes(b"\n\n\nqxz")
+    assert 40 < 1e-5 * 60 * 29 * 3000
+    assert number in model.tree.contexts
 
 
 def test_held_out_texts_are_likelier_than_their_words_backwards(spark, data_root):
