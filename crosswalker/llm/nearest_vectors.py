@@ -9,6 +9,10 @@ Queries travel in blocks. A task takes one block through several shards in a row
 query's k-th best score from shard to shard, so later trees are pruned from their root on. What a
 task holds is one block of queries with their best k, and one shard. The best of the tasks are
 merged per query at the end.
+
+Floating-point scores are exact while they stay below ``EXACT``. Where components are too large for
+that, all vectors of a shard are compared, and those that may be among the best get their scores in
+whole numbers of any size.
 """
 
 from __future__ import annotations
@@ -27,18 +31,20 @@ LEAF = 128
 SHARD = 4096  # vectors
 BLOCK = 1024  # queries
 SHARDS_PER_TASK = 4
-LIMIT = 1 << 21  # of a component's size: scores of up to 2048 components stay exact
+EXACT = 1 << 53  # whole numbers up to here have their own floating-point number
 _PACKED = "n long, ids binary, points binary"
 
 
 def scaled(vectors: Column, scale: float) -> Column:
-    """floor(scale * x) of every component; null for vectors that are null or hold a null, NaN or
-    infinite component. Components beyond +-LIMIT count as that limit."""
-    whole = F.transform(vectors, lambda x: F.floor(F.greatest(
-        F.lit(-float(LIMIT)), F.least(F.lit(float(LIMIT)), x.cast("double") * scale))).cast("int"))
-    usable = F.forall(vectors, lambda x: F.coalesce(
-        ~F.isnan(x) & (F.abs(x.cast("double")) < float("inf")), F.lit(False)))
-    return F.when(usable, whole)
+    """floor(scale * x) of every component, as a floating-point number; null for vectors that are null
+    or hold a component that is null or not finite once scaled."""
+    def whole(x: Column) -> Column:  # larger numbers have no fraction
+        return F.when(F.abs(x) < EXACT, F.floor(x).cast("double")).otherwise(x)
+
+    products = F.transform(vectors, lambda x: x.cast("double") * scale)
+    usable = F.forall(products, lambda x: F.coalesce(
+        ~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False)))
+    return F.when(usable, F.transform(products, whole))
 
 
 def _packed(size: int):
@@ -48,7 +54,7 @@ def _packed(size: int):
         points: list[list[int]] = []
         def block() -> pa.RecordBatch:
             width = max(map(len, points))  # shorter vectors end in zeros
-            rows = np.zeros((len(points), width), np.int32)
+            rows = np.zeros((len(points), width))
             for row, point in zip(rows, points):
                 row[:len(point)] = point
             return pa.RecordBatch.from_arrays(
@@ -72,7 +78,7 @@ def _packed(size: int):
 
 
 def _unpacked(n: int, ids: bytes, points: bytes) -> tuple[np.ndarray, np.ndarray]:
-    return np.frombuffer(ids, np.int64), np.frombuffer(points, np.int32).reshape(n, -1).astype(float)
+    return np.frombuffer(ids, np.int64), np.frombuffer(points).reshape(n, -1)
 
 
 class Tree:
@@ -118,7 +124,8 @@ class Tree:
                     continue
                 start, end = self.spans[node[2]]
                 scores = self.points[start:end] @ query
-                places = np.flatnonzero(scores >= -found[-1][0]) if len(found) == k else np.arange(len(scores))
+                least = max(-EXACT, min(EXACT, -found[-1][0])) if len(found) == k else -EXACT
+                places = np.flatnonzero(scores >= least)
                 ids = self.ids[start:end][places]
                 near = np.lexsort((ids, -scores[places]))[:k + 1]
                 found += [(-int(score), int(i)) for score, i in zip(scores[places][near], ids[near])
@@ -127,6 +134,33 @@ class Tree:
                 del found[k:]
 
 
+def _compare_all(ids: np.ndarray, points: np.ndarray, queries: np.ndarray, own: np.ndarray,
+                 best: list[list[tuple[int, int]]], k: int) -> None:
+    """Improves ``best`` as a tree's search does, for components of any size."""
+    for query, own_id, found in zip(queries, own.tolist(), best):
+        with np.errstate(over="ignore", invalid="ignore"):
+            scores = points @ query
+            error = np.abs(points) @ np.abs(query) * (len(query) + 2) * 2.0 ** -52
+            low, high = scores - error, scores + error
+        low[np.isnan(low)] = -np.inf
+        least = np.sort(low)[-min(k + 1, len(low))]  # one of them may be the query itself
+        numbers = [int(x) for x in query]
+        for place in np.flatnonzero(~(high < least)):
+            if ids[place] != own_id:
+                score = sum(int(x) * y for x, y in zip(points[place], numbers))
+                found.append((-score, int(ids[place])))
+        found.sort()
+        del found[k:]
+
+
+def _sortable(number: int) -> bytes:
+    """Bytes that are in the order of the whole numbers they stand for."""
+    size = number.bit_length() // 8 + 1
+    if number < 0:
+        return (0x8000 - size).to_bytes(2) + (number + (1 << 8 * size)).to_bytes(size)
+    return (0x8000 + size).to_bytes(2) + number.to_bytes(size)
+
+
 def _search(k: int):
     """Rows in order of task: a block of queries (step -1), then the shards that it meets."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,9 +169,12 @@ def _search(k: int):
 
         def result() -> pa.RecordBatch:
             rows = [(int(i), vec_id, -less) for i, found in zip(own, best) for less, vec_id in found]
-            columns = zip(*rows) if rows else ([], [], [])
-            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
-                                              ["query_id", "vec_id", "score"])
+            query_ids, vec_ids, scores = zip(*rows) if rows else ([], [], [])
+            fitting = [score if -1 << 63 <= score < 1 << 63 else None for score in scores]
+            return pa.RecordBatch.from_arrays(
+                [*(pa.array(c, pa.int64()) for c in (query_ids, vec_ids, fitting)),
+                 pa.array([_sortable(score) for score in scores], pa.binary())],
+                ["query_id", "vec_id", "score", "order"])
 
         for batch in batches:
             for row in batch.to_pylist():
@@ -148,7 +185,10 @@ def _search(k: int):
                     continue
                 width = max(points.shape[1], queries.shape[1])
                 points, queries = (np.pad(x, ((0, 0), (0, width - x.shape[1]))) for x in (points, queries))
-                Tree(ids, points).search(queries, own, best, k)
+                if np.abs(points).max(initial=0) * np.abs(queries).max(initial=0) * width < EXACT:
+                    Tree(ids, points).search(queries, own, best, k)
+                else:
+                    _compare_all(ids, points, queries, own, best, k)
         yield result()
 
     return search
@@ -161,7 +201,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, shard: int = SHARD, bl
     Both inputs have the columns id (integer) and point (whole components, see ``scaled``). A vector
     is no candidate for a query with its id. Equal scores rank by the smaller id. Rows without a point
     take no part; rows that share an id count once, with the smallest point. Shorter vectors are
-    filled up with zeros.
+    filled up with zeros. A score that no long can hold is null; its rank is right all the same.
     """
     shards = _placed(vectors, shard)
     blocks = _placed(queries, block)
@@ -178,8 +218,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, shard: int = SHARD, bl
         F.lit(-1).alias("step"), "n", "ids", "points")
     found = (steps.unionByName(starts).repartition(n_blocks * n_lanes, "block", "lane")
              .sortWithinPartitions("block", "lane", "step")
-             .mapInArrow(_search(k), "query_id long, vec_id long, score long"))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+             .mapInArrow(_search(k), "query_id long, vec_id long, score long, order binary"))
+    order = Window.partitionBy("query_id").orderBy(F.desc("order"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 

@@ -38,6 +38,20 @@ def test_matches_all_pairs(spark, shard, block, lanes):
     assert len(got) == len({tuple(r) for r in got})
 
 
+def test_large_components(spark):
+    rng = random.Random(8)
+    rows = [(i, [rng.gauss(0, 1) * 10 ** rng.choice([0, 3, 4, 6]) for _ in range(6)]) for i in range(300)]
+    rows += [(i, [1e6 + i % 3 / 256, 1.0, -1e6]) for i in range(300, 320)]  # differ in the last digits
+    rows += [(400, [1e30, -5.0]), (410, [-1e200, 2.0]), (420, [1e200])]
+    vectors = spark.createDataFrame(rows, "id long, vector array<double>").select(
+        "id", nv.scaled(F.col("vector"), 256).alias("point"))
+    got = nv.top_k(vectors, vectors.where("id % 10 = 0"), 5, 70, 20, 2).collect()
+    padded = [(i, vector + [0.0] * (6 - len(vector))) for i, vector in rows]
+    assert {tuple(r) for r in got} == {
+        (*found, score if abs(score) < 1 << 63 else None)
+        for *found, score in _brute(padded, lambda i: i % 10 == 0, 5, 256)}
+
+
 def test_few_or_no_vectors(spark):
     one = spark.createDataFrame([(0, [1, 2]), (1, [3, 4])], "id long, point array<int>")
     assert [tuple(r) for r in nv.top_k(one, one.where("id = 0"), 5).collect()] == [(0, 1, 1, 11)]
