@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosswalker.llm import (byte_bpe, chat_format, chat_layouts, contamination, line_dedup,
-                             nearest_vectors, repeated_passages, simhash, suffix_tree_lm,
-                             token_counts, toxicity)
+from crosswalker.llm import (byte_bpe, chat_format, chat_layouts, contamination, fill_in_middle,
+                             line_dedup, nearest_vectors, repeated_passages, secret_scan, simhash,
+                             spelling_variants, suffix_tree_lm, token_counts, toxicity)
 
 # Near-duplicates: words per shingle, and bits in which linked fingerprints may differ.
 SHINGLE_WORDS = 4
@@ -124,3 +124,33 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     found = repeated_passages.drop_repeats(_table(spark, folder, "documents"))
     return found.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans",
                         _hash(F.col("kept")).alias("kept_sha256"))
+
+
+def middles_to_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its middle moved to the end, and digests of that and of the way back."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    made = fill_in_middle.fill_in_middle(docs)
+    back = fill_in_middle.restored(F.col("fim.output"), F.col("fim.form"))
+    return made.select("doc_id", "fim.n", "fim.form", "fim.prefix_chars", "fim.middle_chars",
+                       _hash(F.col("fim.output")).alias("output_sha256"), _hash(back).alias("restored_sha256"))
+
+
+def word_variants(words: DataFrame) -> DataFrame:
+    """The spelling variants among all words, from one row per occurrence in the column ``word``."""
+    return spelling_variants.spelling_variants(spelling_variants.vocabulary(words))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where documents hold passwords, keys and tokens, as kind:start:end."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = docs.select("doc_id", secret_scan.secret_spans("text").alias("found"))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    by_form = F.filter("found", lambda s: s["kind"] != "novel")
+    return found.select("doc_id", *map(count, ("assign", "access", "hex")), _hash(joined(by_form)).alias("base_sha256"),
+                        joined(F.col("found")).alias("spans"))
