@@ -34,13 +34,14 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
 
-def letter_runs(text: Column) -> Column:
-    """The runs of letters of a text as an array, with A-Z in lower case.
+def letter_runs(text: Column, min_chars: int = 1) -> Column:
+    """The runs of at least ``min_chars`` letters of a text as an array, with A-Z in lower case.
 
-    Letters are A-Z, a-z and the characters U+00C0 to U+00FF. A missing text has none.
+    Letters are A-Z, a-z and the characters U+00C0 to U+00FF. A missing text gives null.
     """
-    folded = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.filter(F.split(folded, "[^a-zÀ-ÿ]+", -1), lambda run: run != "")
+    runs = F.regexp_extract_all(text, F.lit(f"[A-Za-zÀ-ÿ]{{{min_chars},}}"), F.lit(0))
+    return F.transform(runs, lambda run: F.when(F.octet_length(run) == F.char_length(run), F.lower(run))
+                       .otherwise(F.translate(run, string.ascii_uppercase, string.ascii_lowercase)))
 
 
 def vocabulary(words: DataFrame, min_chars: int = MIN_CHARS, min_count: int = MIN_COUNT) -> DataFrame:
