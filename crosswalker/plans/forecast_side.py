@@ -94,19 +94,25 @@ def permno_year_links(ticker_years: DataFrame, security_links: DataFrame) -> Dat
                         "year", "linkdt", "linkenddt", ["gvkey"], how="left").distinct()
 
 
-def link_panel(reconciled: DataFrame, ticker_links: DataFrame,
-               security_links: DataFrame) -> DataFrame:
-    """Attach permno and every applicable gvkey; rows with any NULL column drop.
+def link_names(reconciled: DataFrame, ticker_links: DataFrame, security_links: DataFrame,
+               how: str = "left") -> DataFrame:
+    """Attach every applicable permno and gvkey; a 'left' join keeps unlinked rows.
 
     The dated link tables are dimension-sized; both joins are equi-joins on the link key with the
     year test as a residual, which adaptive execution turns into broadcast joins when the link
     side is measured small, and sort-merge joins otherwise.
     """
     with_permno = link_by_year(reconciled, ticker_links.select("ticker", "permno", "sdate", "edate"),
-                               [("ticker", "ticker")], "year", "sdate", "edate", ["permno"])
-    with_gvkey = link_by_year(with_permno, usable_security_links(security_links),
-                              [("permno", "lpermno")], "year", "linkdt", "linkenddt", ["gvkey"])
-    return with_gvkey.select(PANEL_COLUMNS).dropna().distinct()
+                               [("ticker", "ticker")], "year", "sdate", "edate", ["permno"], how)
+    return link_by_year(with_permno, usable_security_links(security_links),
+                        [("permno", "lpermno")], "year", "linkdt", "linkenddt", ["gvkey"], how)
+
+
+def link_panel(reconciled: DataFrame, ticker_links: DataFrame,
+               security_links: DataFrame) -> DataFrame:
+    """Attach permno and every applicable gvkey; rows with any NULL column drop."""
+    linked = link_names(reconciled, ticker_links, security_links, "inner")
+    return linked.select(PANEL_COLUMNS).dropna().distinct()
 
 
 def forecast_analysts(unfiltered_panel: DataFrame) -> DataFrame:

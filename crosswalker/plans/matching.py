@@ -172,11 +172,15 @@ def analyst_votes(matches: DataFrame) -> DataFrame:
                        "transcriptpersonid", "amaskcd", extra_aggs=[F.min("proid").alias("proid")])
 
 
-def analyst_crosswalk(matches: DataFrame) -> DataFrame:
-    best = top_vote(analyst_votes(matches), "transcriptpersonid", "amaskcd")
+def analyst_winners(votes: DataFrame) -> DataFrame:
+    best = top_vote(votes, "transcriptpersonid", "amaskcd")
     return best.select("proid", "transcriptpersonid", "amaskcd", "n_matches")
 
 
+def analyst_crosswalk(matches: DataFrame) -> DataFrame:
+    return analyst_winners(analyst_votes(matches))
+
+
 def broker_vote_ties(votes: DataFrame) -> DataFrame:
     return vote_ties(votes, "companyofperson", "estimid")
 
