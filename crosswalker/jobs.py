@@ -2,7 +2,7 @@
 what it needs with declared schemas, and returns the result DataFrame.
 
 Panels, lists and crosswalks are saved as snapshots under the run date, and what is returned reads
-the snapshot. Running such a job again on the same day replaces it, so use a result before that.
+the snapshot. Running such a job again on the same day publishes a new one; earlier results stay readable.
 
 Jobs share plan objects (``CallSide``, ``ForecastSide``, ``Matching``) so a product built from
 several stages is one Spark plan; Catalyst prunes the columns and stages a job does not use.
@@ -318,6 +318,11 @@ def input_validation(spark, root) -> DataFrame:
     return rp.validation_counts(published(rp.quarantined(checked), root, "quarantine"))
 
 
+def crosswalk_accuracy(spark, root) -> DataFrame:
+    reviewed = read_tables(spark, root, ("reviewed_pairs",), clean=False)["reviewed_pairs"]
+    return rp.crosswalk_accuracy(Pipeline(spark, root).matching.analyst_crosswalk, reviewed)
+
+
 def transcript_version_audit(spark, root) -> DataFrame:
     c = call_side(spark, root)
     return rp.transcript_version_audit(read_tables(spark, root, ("transcripts",))["transcripts"],
@@ -367,6 +372,13 @@ def targets_after_calls(spark, root) -> DataFrame:
                                   p.tables["price_targets"])
 
 
+def questioner_opinions(spark, root) -> DataFrame:
+    p = Pipeline(spark, root)
+    return an.questioner_opinions(p.call.speaker_links, p.matching.analyst_crosswalk, p.tables["components"],
+                                  p.tables["transcripts"], p.forecast.panel, p.tables["price_targets"],
+                                  p.tables["recommendations"])
+
+
 def analyst_broker_moves(spark, root) -> DataFrame:
     return an.analyst_broker_moves(forecast_side(spark, root).panel)
 

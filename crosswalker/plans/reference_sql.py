@@ -478,6 +478,54 @@ FULL JOIN (SELECT x.amaskcd, b.estimid, min(p.year) AS call_first_year,
            WHERE p.year IS NOT NULL
            GROUP BY x.amaskcd, b.estimid) c USING (amaskcd, estimid)""")
 
+CROSSWALK_ACCURACY_SQL = _with(*_ALL, """
+verdicts AS (
+  SELECT transcriptpersonid, amaskcd, sum(CASE WHEN is_match = 1 THEN 1 ELSE -1 END) AS balance
+  FROM (SELECT DISTINCT * FROM reviewed_pairs) GROUP BY transcriptpersonid, amaskcd),
+limits AS (SELECT DISTINCT n_matches AS min_votes FROM axw),
+counts AS (
+  SELECT min_votes, count(*) AS n_links, count(*) FILTER (WHERE balance > 0) AS n_correct,
+         count(*) FILTER (WHERE balance < 0) AS n_wrong
+  FROM limits JOIN axw ON axw.n_matches >= min_votes
+  LEFT JOIN verdicts USING (transcriptpersonid, amaskcd) GROUP BY min_votes),
+missed AS (
+  SELECT *, (SELECT count(*) FROM verdicts WHERE balance > 0) - n_correct AS n_missed FROM counts)""", select="""
+SELECT min_votes, n_links, n_correct, n_wrong, n_missed,
+       n_correct / NULLIF(n_correct + n_wrong, 0) AS precision,
+       n_correct / NULLIF(n_correct + n_missed, 0) AS recall
+FROM missed""")
+
+_OPINIONS = """
+{name} AS (
+  SELECT transcriptid, amaskcd, {columns}
+  FROM (SELECT c.transcriptid, c.amaskcd, {columns}, row_number() OVER (
+          PARTITION BY c.transcriptid, c.amaskcd ORDER BY anndats DESC, anntims DESC, {ties}) AS rn
+        FROM asked c JOIN (SELECT DISTINCT gvkey, year, ticker FROM fpan) t USING (gvkey, year)
+        JOIN (SELECT * REPLACE (rtrim(ticker, ' ') AS ticker) FROM {feed}) o
+          ON o.ticker = t.ticker AND o.amaskcd = c.amaskcd AND o.anndats < c.call_date
+        WHERE {valid})
+  WHERE rn = 1)"""
+QUESTIONER_OPINIONS_SQL = _with(*_ALL, """
+firsts AS (
+  SELECT transcriptid, transcriptpersonid, min(componentorder) AS first
+  FROM components WHERE transcriptcomponenttypeid = 3 AND speakertypeid = 3
+  GROUP BY transcriptid, transcriptpersonid),
+asked AS (
+  SELECT s.transcriptid, x.amaskcd, s.gvkey, s.year, t.mostimportantdateutc AS call_date,
+         min(f.first) AS first
+  FROM sel s JOIN axw x USING (transcriptpersonid) JOIN transcripts t USING (transcriptid)
+  JOIN firsts f ON f.transcriptid = s.transcriptid AND f.transcriptpersonid = s.transcriptpersonid
+  WHERE t.mostimportantdateutc IS NOT NULL GROUP BY ALL)""",
+    _OPINIONS.format(name="rec", columns="ireccd, anndats", ties="ireccd", feed="recommendations", valid="true"),
+    _OPINIONS.format(name="tgt", columns="value, estcur, anndats", ties="value, estcur", feed="price_targets",
+                     valid="value IS NOT NULL"), select="""
+SELECT a.transcriptid, a.amaskcd, a.call_date,
+       CAST(1 + (SELECT count(*) FROM firsts f WHERE f.transcriptid = a.transcriptid AND f.first < a.first)
+            AS INTEGER) AS queue_position,
+       rec.ireccd, rec.anndats AS rec_date, tgt.value AS target, rtrim(tgt.estcur, ' ') AS target_currency,
+       tgt.anndats AS target_date
+FROM asked a LEFT JOIN rec USING (transcriptid, amaskcd) LEFT JOIN tgt USING (transcriptid, amaskcd)""")
+
 
 def _latin1(col: str) -> str:
     """Each byte of ``col`` as the character with that code point (ISO-8859-1 decoding)."""
@@ -560,4 +608,6 @@ QUERIES: dict[str, str] = {
     "speaker_extract_ingest": SPEAKER_EXTRACT_INGEST_SQL,
     "speaker_employer_moves": SPEAKER_EMPLOYER_MOVES_SQL,
     "analyst_tenure": ANALYST_TENURE_SQL,
+    "crosswalk_accuracy": CROSSWALK_ACCURACY_SQL,
+    "questioner_opinions": QUESTIONER_OPINIONS_SQL,
 }

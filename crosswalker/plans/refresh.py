@@ -58,7 +58,7 @@ class SnapshotStore:
     def done(self) -> dict[str, int]:
         if not snapshot_exists(self.spark, self.path(LOG)):
             return {}
-        rows = read_snapshot(self.spark, self.path(LOG), self.run_date).collect()
+        rows = self.spark.read.parquet(self.path(LOG)).where(F.col("run_date") == F.lit(self.run_date)).collect()
         return {r["product"]: r["row_count"] for r in rows}
 
     def write(self, product: str, df: DataFrame) -> int:

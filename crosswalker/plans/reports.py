@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosswalker.functions.names import PARSE_ERROR, add_roster_keys, add_speaker_keys
@@ -147,6 +147,34 @@ def stage_row_counts(stages: dict[str, DataFrame]) -> DataFrame:
         F.lit(name).alias("stage"), "rows") for name, df in stages.items()])
 
 
+def crosswalk_accuracy(analyst_crosswalk: DataFrame, reviewed: DataFrame) -> DataFrame:
+    """How right and how complete the links with at least ``min_votes`` votes are, for every vote count.
+
+    A pair counts as its reviews say in the majority; equal rows are one review, and pairs with as many
+    verdicts either way are left out. Links are counted per number of votes first. The running totals
+    then go over these counts, of which there are few, and not over the links.
+    """
+    for_it = F.sum(F.when(F.col("is_match") == 1, 1).otherwise(-1))
+    pairs = (reviewed.where(F.col("is_match").isNotNull()).distinct().groupBy("transcriptpersonid", "amaskcd")
+             .agg(for_it.alias("balance")).where("balance <> 0"))
+    # Pairs without a link are counted too, in a row of their own without votes.
+    judged = analyst_crosswalk.join(pairs, ["transcriptpersonid", "amaskcd"], "full")
+    by_votes = judged.groupBy("n_matches").agg(
+        F.count(F.lit(1)).alias("links"), F.count_if(F.col("balance") > 0).alias("correct"),
+        F.count_if(F.col("balance") < 0).alias("wrong"))
+    or_more = Window.orderBy(F.desc_nulls_last("n_matches")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    every = Window.orderBy(F.desc_nulls_last("n_matches")).rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = by_votes.select(
+        F.col("n_matches").alias("min_votes"), F.sum("links").over(or_more).alias("n_links"),
+        F.sum("correct").over(or_more).alias("n_correct"), F.sum("wrong").over(or_more).alias("n_wrong"),
+        F.sum("correct").over(every).alias("same")).where(F.col("min_votes").isNotNull())
+    return totals.select(
+        "min_votes", "n_links", "n_correct", "n_wrong", (F.col("same") - F.col("n_correct")).alias("n_missed"),
+        F.try_divide("n_correct", F.col("n_correct") + F.col("n_wrong")).alias("precision"),
+        F.try_divide("n_correct", "same").alias("recall"))
+
+
 # ---- inputs ----------------------------------------------------------------------------------
 
 def duplicate_report(tables: dict[str, DataFrame]) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import types as T
 
 from crosswalker.plans import refresh as rf
 from crosswalker.sources import extracts as ex
-from crosswalker.sources.csv import ENCODING_NAMES, read_typed_csv, write_csv
+from crosswalker.sources.csv import ENCODING_NAMES, read_csv_text, read_typed_csv, write_csv
+from crosswalker.sources.handoff import FORECAST_HANDOFF_SCHEMA, field_report
 from crosswalker.sources.snapshots import read_snapshot, write_snapshot
 from crosswalker.sources.tables import PIPELINE_TABLES, read_tables
 
@@ -29,6 +30,33 @@ def test_rewriting_a_date_replaces_only_that_date(spark, tmp_path):
     assert read_snapshot(spark, path).count() == 3
 
 
+def test_results_stay_readable_when_their_date_is_published_again(spark, tmp_path):
+    path = str(tmp_path / "snap")
+    one = spark.createDataFrame([(1, "a")], "id int, v string")
+    write_snapshot(one, path, "2024-01-01")
+    held = read_snapshot(spark, path, "2024-01-01")
+    write_snapshot(one.limit(0), path, "2024-01-01")
+    assert [r.id for r in held.collect()] == [1]
+    assert read_snapshot(spark, path).collect() == []
+    with pytest.raises(ValueError):
+        read_snapshot(spark, path, "2024-01-02")
+
+
+def test_field_report_of_a_hand_made_file(spark, tmp_path):
+    # Made up for the test: a damaged file of three rows, one of them short.
+    path = tmp_path / "forecast.csv"
+    path.write_bytes("ticker,estimid,amaskcd,year,permno,gvkey,analyst,lname1,lname2\n"
+                     "ABCDE,BROKER,7.0,2010.0,10.0,001234,MÜLLER        A,MÜLLER,\n"
+                     "ABCDEFG,,bad,2010.5,10.0,001234,\"FENN/AKERS, X\",FENN,AKERS\n"
+                     "ABCDE,BROKER,,,10.0,1234567,LONG-NAMED PERSON OF NOTE\n".encode("latin-1"))
+    text = read_csv_text(spark, str(path), FORECAST_HANDOFF_SCHEMA.fieldNames(), "latin-1")
+    rows = {r.column: (r.n_rows, r.n_empty, r.n_bad, r.n_too_long)
+            for r in field_report(text, "forecast", FORECAST_HANDOFF_SCHEMA).collect()}
+    assert rows == {"ticker": (3, 0, 0, 1), "estimid": (3, 1, 0, 0), "amaskcd": (3, 1, 1, None),
+                    "year": (3, 1, 1, None), "permno": (3, 0, 0, None), "gvkey": (3, 0, 0, 1),
+                    "analyst": (3, 0, 0, 1), "lname1": (3, 1, 0, 0), "lname2": (3, 2, 0, 0)}
+
+
 def test_latin1_csv_fails_on_characters_it_cannot_hold(spark, tmp_path):
     df = spark.createDataFrame([("Zoë",), ("Łukasz",)], "name string")
     with pytest.raises(ValueError):

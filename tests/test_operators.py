@@ -5,7 +5,11 @@ from __future__ import annotations
 import datetime
 import itertools
 import random
+from collections import Counter
 
+from pyspark.sql import functions as F
+
+from crosswalker.operators.asof import latest_before
 from crosswalker.operators.dedupe import asc, desc, first_by
 from crosswalker.operators.graph import connected_components
 from crosswalker.operators.intervals import link_by_year
@@ -151,3 +155,26 @@ def test_shared_dir_stays_the_same(spark):
     from crosswalker.session import shared_dir
 
     assert shared_dir(spark) == shared_dir(spark)
+
+
+def test_latest_before_equals_search(spark):
+    rng = random.Random(12)
+
+    def some(*values):
+        return rng.choice([*values, None])
+
+    asked = [(i, some("a", "b"), some(1, 2), some(*range(12))) for i in range(120)] * 2
+    known = [(some("a", "b"), some(1, 2), some(*range(12)), some(1, 2, 3), some(5, 6)) for _ in range(80)]
+    rows = spark.createDataFrame(asked, "id int, k string, l int, day int")
+    history = spark.createDataFrame(known, "k string, l int, day int, time int, id int")
+    got = latest_before(rows, history, ["k", "l"], "day", "day", [F.col("time"), -F.col("id")])
+
+    def order(r):
+        return r[2], (r[3] is not None, r[3]), (r[4] is not None, -(r[4] or 0))
+
+    expected = []
+    for row in asked:
+        earlier = [r for r in known if None not in (*row, r[2]) and r[:2] == row[1:3] and r[2] < row[3]]
+        expected.append((*row, max(earlier, key=order, default=None)))
+    found = [(*r[:4], r.latest and tuple(r.latest)) for r in got.collect()]
+    assert Counter(found) == Counter(expected)
