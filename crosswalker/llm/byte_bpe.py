@@ -8,7 +8,8 @@ one binary column, a quarter of the size of an array column and ready for hashin
 Texts are cut beforehand where the split pattern always starts a new match: before a blank that
 follows a non-blank. The ids of the cuts in a row are therefore those of the whole text, however
 long it is, and a cut that occurs many times in a batch (most words do) is encoded once. A run
-without such a place is never cut, as its merges depend on all of it.
+without such a place is never cut, as its merges depend on all of it. Only very long runs of blanks go
+around the pattern search, which has no room for them; they are one match each.
 
 A missing text counts as empty: no ids, and no bytes when decoded.
 """
@@ -19,6 +20,7 @@ import base64
 import functools
 import itertools
 import os
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -54,6 +56,22 @@ def encoding(ranks: bytes) -> tiktoken.Encoding:
                              special_tokens={})
 
 
+# Blanks in the split pattern's sense. Its search fails at about a million in a row.
+_LONG_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
+
+
+def _ids(text: str, coder: tiktoken.Encoding) -> list[int]:
+    """The ids of a text, runs of blanks of any length included."""
+    ids, done = [], 0
+    for run in _LONG_BLANKS.finditer(text) if len(text) >= 100000 else ():
+        # Before other text, the last blank of a run belongs to the next match.
+        end = run.end() - (run.end() < len(text))
+        ids += coder.encode_ordinary(text[done:run.start()])
+        ids += coder._encode_single_piece(text[run.start():end])
+        done = end
+    return ids + coder.encode_ordinary(text[done:])
+
+
 def _cuts(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Where the pieces that are encoded on their own start, and the end of the data."""
     starts = np.zeros(len(data) + 1, bool)
@@ -73,7 +91,7 @@ def encode(texts: pa.Array, coder: tiktoken.Encoding) -> tuple[np.ndarray, np.nd
     data, ends = flat(texts)
     cuts = _cuts(data, ends)
     pieces = slices(data, cuts).dictionary_encode()
-    coded = [coder.encode_ordinary(piece.decode()) for piece in pieces.dictionary.to_pylist()]
+    coded = [_ids(piece.decode(), coder) for piece in pieces.dictionary.to_pylist()]
     lengths = np.fromiter(map(len, coded), np.int64, len(coded))
     which = pieces.indices.to_numpy()
     sizes = lengths[which]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from crosswalker.llm import (byte_bpe, chat_format, chat_layouts, contamination, fill_in_middle,
                              line_dedup, nearest_vectors, repeated_passages, secret_scan, simhash,
                              spelling_variants, suffix_tree_lm, token_counts, toxicity)
+from crosswalker.sources.scratch import landed
 
 # Near-duplicates: words per shingle, and bits in which linked fingerprints may differ.
 SHINGLE_WORDS = 4
@@ -30,7 +31,9 @@ def document_token_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Token totals of all documents for every context limit, from one length histogram."""
     docs = _table(spark, folder, "documents")
     count = byte_bpe.token_count(byte_bpe.rank_file_bytes())
-    return token_counts.context_limits(token_counts.length_histogram(docs, count(docs["text"])))
+    # Written, as its sums read it several times and every text is to be encoded once.
+    histogram = landed(token_counts.length_histogram(docs, count(docs["text"])), "token_lengths")
+    return token_counts.context_limits(histogram)
 
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:

@@ -65,24 +65,27 @@ def drop_common_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     text = F.col(text_col)
     keys = F.transform(F.split(_folded(text), "\n", -1), lambda line: F.trim(line, F.lit(BLANKS)))
     lines = landed(
-        docs.select(F.col(id_col).alias("id"), F.posexplode(keys).alias("line_no", "key"))
+        docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("version"),
+                    F.posexplode(keys).alias("line_no", "key"))
         .where(F.char_length("key") >= min_chars)
-        .select("id", "line_no", F.xxhash64("key").alias("h1"), F.hash("key").alias("h2")), "lines")
+        .select("id", "version", "line_no", F.xxhash64("key").alias("h1"), F.hash("key").alias("h2")), "lines")
     # Written, so that the join can split the rows of a line that very many documents hold.
     common = landed(lines.groupBy("h1", "h2")
                     .agg(F.count_distinct("id").alias("n_docs"), F.max("id").alias("keeper"))
                     .where(F.col("n_docs") >= min_docs).drop("n_docs"), "common_lines")
     gone = (lines.join(common, ["h1", "h2"]).where(F.col("id") != F.col("keeper"))
-            .groupBy("id").agg(F.collect_set("line_no").alias("gone")))
+            .groupBy("id", "version").agg(F.collect_set("line_no").alias("gone")))
     rows = docs.select(F.struct("*").alias("row"), F.split(text, "\n", -1).alias("lines"))
     kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone"),
                        lambda line_no: F.get("lines", line_no))
     new_text = F.when(F.col("gone").isNull(), F.col("row")[text_col]).otherwise(F.array_join(kept, "\n"))
-    result = (rows.join(gone, F.col("row")[id_col] == F.col("id"), "left")
+    # Rows that share an id may have different texts, and line numbers belong to a text.
+    same = (F.col("row")[id_col] == F.col("id")) & (F.xxhash64(F.col("row")[text_col]) == F.col("version"))
+    result = (rows.join(gone, same, "left")
               .withColumn("row", F.col("row").withField(text_col, new_text)))
     if counts:
-        n_lines = F.greatest(F.size("lines"), F.lit(1)).cast("long")
-        n_gone = F.coalesce(F.size("gone"), F.lit(0)).cast("long")
+        n_lines = F.when(F.col("lines").isNull(), 1).otherwise(F.size("lines")).cast("long")
+        n_gone = F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).cast("long")
         result = result.withColumn("row", F.col("row").withField("n_lines", n_lines)
                                    .withField("n_dropped", n_gone))
     return result.select("row.*")

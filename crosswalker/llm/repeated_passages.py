@@ -186,12 +186,15 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     within a character.
 
     Earlier means in a text with a smaller id, or further left in the same text; the bytes are judged
-    on the input, not on what is left of it. Ids must be integers and different. Missing texts are
-    empty.
+    on the input, not on what is left of it. Ids must be integers. Of rows with the same id, the one whose
+    text sorts first is the earlier one; rows without an id come before all others. Missing texts are empty.
     """
     # Ids that can't be missing let both joins below share one shuffle of the texts.
     number = F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID))
-    texts = docs.select(number.alias("id"), F.col(text_col).alias("text"))
+    texts = docs.select(number.alias("own_id"), number.alias("id"), F.col(text_col).alias("text"))
+    if not texts.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").isEmpty():
+        # Rows of one id need numbers of their own, in the order of all ids.
+        texts = landed(texts.orderBy("id", "text").withColumn("id", F.monotonically_increasing_id()), "numbered")
 
     @F.arrow_udf("array<struct<start: int, size: int, offset: int, anchor: long, content: long>>")
     def cut(ids: pa.Array, batch: pa.Array) -> pa.Array:
@@ -225,4 +228,4 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                                    ("n_spans", pa.int64()), ("kept", pa.binary())]))
 
     return texts.join(spans, "id", "left").select(
-        F.nullif("id", F.lit(_NO_ID)).alias("id"), kept("text", "starts", "ends").alias("k")).select("id", "k.*")
+        F.nullif("own_id", F.lit(_NO_ID)).alias("id"), kept("text", "starts", "ends").alias("k")).select("id", "k.*")

@@ -33,8 +33,8 @@ MAX_CONTEXT = 6
 MIN_COUNT = 10
 MIN_DIVERGENCE = 0.01  # nats per position
 PRIOR = 50.0  # positions that the shorter context's distribution counts for
-HOT_WORDS = 1 << 20
-HOT_STEPS = 1 << 23
+HOT_WORDS = 1 << 18
+HOT_STEPS = 1 << 21
 _END, _BLANK = 0x0A, 0x20
 _PIECE = 1 << 21  # bytes handled at once
 _SYMBOLS = 256
@@ -53,7 +53,7 @@ class Lines:
 
     def words(self) -> pa.Array:
         """All words in order, each with its blank."""
-        mark = self.data <= _BLANK
+        mark = (self.data == _BLANK) | (self.data == _END)
         begins = np.flatnonzero(mark[:-1] & ~mark[1:]) + 1
         ends = np.flatnonzero(self.data == _BLANK) + 1
         every = slices(self.data, np.concatenate([[0], np.stack([begins, ends], 1).ravel()]),
@@ -294,10 +294,10 @@ def score(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
     base_score is the log10 probability by token frequencies alone, with half a count added to every
     token and to one unknown token; score is the model's. Missing texts are empty.
     """
-    hot = {row.word: row.n for row in
-           model.words.where(F.col("n") * HOT_WORDS >= model.n_tokens).collect()}
-    hot_words = pa.array([word + " " for word in hot], pa.string())
-    hot_logs = np.log10(np.array([*hot.values(), 1], float) + 0.5)
+    hot = model.words.where(F.col("n") * HOT_WORDS >= model.n_tokens).select(
+        F.concat("word", F.lit(" ")).alias("word"), "n").toArrow().combine_chunks()
+    hot_words = pa.concat_arrays([pa.array([], pa.string()), *hot["word"].cast(pa.string()).chunks])
+    hot_logs = np.log10(np.append(hot["n"].to_numpy(), 1) + 0.5)
     tree = model.tree
     kind = pa.struct([("n_words", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()),
                       ("score", pa.float64()), ("rare", pa.list_(pa.string())),

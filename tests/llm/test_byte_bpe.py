@@ -25,6 +25,16 @@ def test_ids_equal_whole_text_encoding():
         assert ids[a:b].tolist() == _plain(coder, text)
 
 
+def test_very_long_runs_of_blanks():
+    coder = byte_bpe.encoding(byte_bpe.rank_file_bytes())
+    texts = ["a" + run + end for run in (" " * 150_000, "\n" * 150_000, " \t\u2003" * 50_000) for end in ("", "b", "\n", "!")]
+    ids, ends = byte_bpe.encode(pa.array(texts), coder)
+    assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == [_plain(coder, t) for t in texts]
+    longer = " " * 2_000_000 + "end"  # more than the library takes
+    ids, _ = byte_bpe.encode(pa.array([longer]), coder)
+    assert coder.decode(ids.tolist()) == longer and ids[-1] == _plain(coder, " end")[0]
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.text(alphabet=st.one_of(
     st.sampled_from(" \n\t\r  \u0085é'ds1,ab"), st.characters(codec="utf-8"))), max_size=4))

@@ -42,3 +42,15 @@ def test_repeated_rows_are_one_document(spark):
     docs = spark.createDataFrame([(1, "x" * 30), (1, "x" * 30), (2, "x" * 30)],
                                  "doc_id long, text string")
     assert [r.text for r in drop_common_lines(docs).collect()] == ["x" * 30] * 3
+
+
+def test_rows_of_one_id_lose_their_own_lines_only(spark):
+    line = "a line that many pages share"
+    docs = spark.createDataFrame([(1, f"{line}\nmine"), (1, f"other first line\n{line}"), (2, line), (3, line)],
+                                 "doc_id long, text string")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        got = sorted((r.doc_id, r.text, r.n_dropped) for r in drop_common_lines(docs, counts=True).collect())
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
+    assert got == [(1, "mine", 1), (1, "other first line", 1), (2, "", 1), (3, line, 0)]

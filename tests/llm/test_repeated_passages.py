@@ -47,3 +47,11 @@ def test_removed_bytes_match_brute_force(spark):
     got = {r.id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in drop_repeats(docs).collect()}
     assert got == _brute(rows)
     assert drop_repeats(docs.limit(0)).collect() == []
+
+
+def test_one_of_repeated_rows_stays_whole(spark):
+    text = "".join(random.Random(2).choices("abcdefgh ", k=300))
+    rows = [(5, text), (5, text), (None, "x" + text[:120]), (None, None), (7, "other"), (7, text + "!")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r.id or 0, r.n_bytes, r.n_removed) for r in drop_repeats(docs).collect())
+    assert got == [(0, 0, 0), (0, 121, 0), (5, 300, 120), (5, 300, 300), (7, 5, 0), (7, 301, 300)]

@@ -13,14 +13,15 @@ from crosswalker.llm import suffix_tree_lm as lm
 
 
 def _words(text):
-    return (text or "").encode().lower().decode().split()
+    return [word.decode() for word in (text or "").encode().lower().split()]
 
 
 def test_counts_and_base_scores(spark, monkeypatch):
     rng = random.Random(3)
     texts = [" ".join(rng.choice(["A", "b", "été", "cc", f"r{rng.randrange(90)}"])
                       for _ in range(rng.randrange(30))) + rng.choice(["", "\n", " \t"])
-             for _ in range(60)] + [None, "", " \n", "unseen words", "x " * 4000]
+             for _ in range(60)] + [None, "", " \n", "unseen words", "x " * 4000,
+                            "a\x01b c", "\x1b[0m b\x1f \x00", "\x02"]
     rows = [(i, t, i % 3 == 0, "kept") for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean, n_known string")
     taught = Counter()
@@ -35,7 +36,7 @@ def test_counts_and_base_scores(spark, monkeypatch):
     for i, text, _, _ in rows:
         tokens = [*_words(text), None]
         base = sum(math.log10((taught[t] + 0.5) / (total + 0.5 * (len(taught) + 1))) for t in tokens)
-        assert (got[i].n_tokens, got[i].n_known) == (len(tokens), sum(taught[t] > 0 for t in tokens))
+        assert (i, got[i].n_tokens, got[i].n_known) == (i, len(tokens), sum(taught[t] > 0 for t in tokens))
         assert math.isclose(got[i].base_score, base, rel_tol=1e-9)
         assert got[i].score < 0
 
