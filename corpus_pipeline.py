@@ -29,10 +29,16 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest id."""
+    """One document of each near-duplicate group, the one with the smallest id.
+
+    Of rows with the same id one stays. Rows without an id can't be told apart by it and all stay.
+    """
     groups = simhash.near_duplicates(docs, SHINGLE_WORDS, MAX_BITS)
-    first = groups.where(F.col("id") == F.col("component")).select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(first, "doc_id").select(docs.columns)
+    first = landed(groups.where(F.col("id") == F.col("component")).groupBy(F.col("id").alias("doc_id"))
+                   .agg(F.count(F.lit(1)).alias("n_rows")), "first_of_groups")
+    single, repeated = (docs.join(first.where(rows), "doc_id", "left_semi") for rows in ("n_rows = 1", "n_rows > 1"))
+    return (single.unionByName(repeated.dropDuplicates(["doc_id"]))
+            .unionByName(docs.where(F.col("doc_id").isNull())))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
