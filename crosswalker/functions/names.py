@@ -50,26 +50,37 @@ def _speaker_core(name: Column) -> Column:
     return F.substring_index(head, SPEAKER_STANDIN, -1)
 
 
+def _with_computed(df: DataFrame, **columns: Column) -> DataFrame:
+    """``df`` with more columns that are worked out once per row, wherever they are used.
+
+    A filter on a column is otherwise moved below the projection that makes it, with a copy of the whole
+    expression for every mention. Rules that build on each other then outgrow what Spark compiles. No
+    filter moves below a generated row, even if there is just one.
+    """
+    row = F.struct(*[column.alias(name) for name, column in columns.items()])
+    return df.select("*", F.inline(F.array(row)))
+
+
 def add_speaker_keys(df: DataFrame, name: str = "transcriptpersonname", fname: str = "fname",
                      lname: str = "lname") -> DataFrame:
     """Add given-name and surname keys of the free-text speaker name column ``name``.
 
-    NULL names give NULL keys; a name with no token left gives 'Error'. The work is split into
-    projections so each regular expression is evaluated once per row and the generated code stays
-    small enough to be compiled.
+    NULL names give NULL keys; a name with no token left gives 'Error'. Every regular expression is
+    evaluated once per row.
     """
     core = "_name_core"
-    staged = df.select("*", _speaker_core(F.col(name)).alias(core))
+    staged = _with_computed(df, **{core: _speaker_core(F.col(name))})
     c = F.col(core)
     particle = F.regexp_extract(c, SURNAME_PARTICLE, 0)
     base = F.when(c.contains("."), F.substring_index(c, ".", -1)).otherwise(
         F.regexp_replace(c, ASCII_PUNCT, ""))
-    staged = staged.select("*", particle.alias("_name_particle"), base.alias("_name_base"))
+    staged = _with_computed(staged, _name_particle=particle, _name_base=base)
     last_token = F.regexp_extract(F.col("_name_base"), rf"({NOT_WS}+){WS}*\z", 1)
     first_token = F.regexp_extract(c, rf"^{WS}*({NOT_WS}+)", 1)
     surname_token = F.when(F.col("_name_particle") != "", F.col("_name_particle")).otherwise(last_token)
-    keyed = staged.select("*", _finish(first_token).alias(fname), _finish(surname_token).alias(lname))
-    return keyed.drop(core, "_name_particle", "_name_base")
+    staged = _with_computed(staged, _name_first=first_token, _name_last=surname_token)
+    keyed = _with_computed(staged, **{fname: _finish(F.col("_name_first")), lname: _finish(F.col("_name_last"))})
+    return keyed.drop(core, "_name_particle", "_name_base", "_name_first", "_name_last")
 
 
 def _roster_cut(col: Column) -> Column:
@@ -96,7 +107,6 @@ def add_roster_keys(df: DataFrame, name: str = "analyst", lname1: str = "lname1"
     team1 = empty_to_null(F.upper(_roster_cut(F.col("_part1"))))
     team2 = empty_to_null(F.upper(_roster_cut(F.col("_part2"))))
     single = empty_to_null(F.upper(F.regexp_replace(_roster_cut(F.col("_single")), NOT_WORD, "")))
-    keyed = staged.select(
-        "*", F.when(F.col("_team"), team1).otherwise(single).alias(lname1),
-        F.when(F.col("_team"), team2).otherwise(F.lit(None).cast("string")).alias(lname2))
+    keyed = _with_computed(staged, **{lname1: F.when(F.col("_team"), team1).otherwise(single),
+                                      lname2: F.when(F.col("_team"), team2)})
     return keyed.drop("_team", "_part1", "_part2", "_single")

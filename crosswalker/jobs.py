@@ -55,6 +55,12 @@ class Pipeline:
         return cls(None, None, tables)
 
 
+def write_stages(side, *names: str) -> None:
+    """Write stages of a side, or of the matching, once each; what builds on them reads them from there."""
+    for name in names:
+        setattr(side, name, landed(getattr(side, name), name))
+
+
 def published(df: DataFrame, root: str, product: str, run_date=None) -> DataFrame:
     """``df``, saved as the snapshot of ``product`` for the run date (today) and read back from it."""
     date = as_date(run_date or rf.today())
@@ -89,7 +95,7 @@ def transcript_panel(spark, root) -> DataFrame:
     """The call-side panel, saved with its analyst and broker lists and the rows of each stage."""
     side = cs.CallSide(read_tables(spark, root, CALL_TABLES), materialize=True)
     # The stages that are counted are written once, and the panel reads them from there.
-    side.questions, side.events = landed(side.questions, "questions"), landed(side.events, "events")
+    write_stages(side, "questions", "events", "linked_events")
     panel = published(side.panel, root, "transcript_panel")
     published(side.analysts, root, "transcript_analysts")
     published(side.brokers, root, "transcript_brokers")
@@ -295,7 +301,16 @@ def stage_frames(p: Pipeline) -> dict[str, DataFrame]:
 
 
 def stage_row_counts(spark, root) -> DataFrame:
-    return rp.stage_row_counts(stage_frames(Pipeline(spark, root)))
+    """Rows of every input and stage. Stages that others build on are written, and none runs twice.
+
+    Written stages are counted from the row numbers in their Parquet files, which stay right when a lost
+    executor makes tasks run again.
+    """
+    p = Pipeline(spark, root)
+    write_stages(p.call, "questions", "events", "linked_events", "speaker_links")
+    write_stages(p.forecast, "reconciled")
+    write_stages(p.matching, "call_input", "forecast_input")
+    return rp.stage_row_counts(stage_frames(p))
 
 
 INPUT_TABLES_WITH_EXTRACTS = PIPELINE_TABLES + ("speaker_extract", "reviewed_pairs")

@@ -189,8 +189,10 @@ class CallSide:
 
     @cached_property
     def speaker_links(self) -> DataFrame:
-        # The top-1 choice de-duplicates, so it reads the link rows before their distinct.
-        return speaker_event_links(self.questions, self._event_link_rows)
+        # The top-1 choice de-duplicates, so it reads the link rows before their distinct, unless the
+        # distinct ones are there already.
+        written = "linked_events" in self.__dict__
+        return speaker_event_links(self.questions, self.linked_events if written else self._event_link_rows)
 
     @cached_property
     def _enriched_rows(self) -> DataFrame:

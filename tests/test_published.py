@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from crosswalker import jobs
 from crosswalker.plans.refresh import today
+from crosswalker.plans.reports import column_widths
 from crosswalker.session import dataset_key, job_dir
 from crosswalker.sources.snapshots import read_snapshot
 from crosswalker.sources.tables import PIPELINE_TABLES, read_table
@@ -66,8 +67,23 @@ def test_match_inputs_hand_off_whole_panels(spark, root):
     for side, job, panel, encoding in (
             ("transcript", jobs.transcript_match_input, jobs.call_side(spark, root).panel, "UTF-8"),
             ("forecast", jobs.forecast_match_input, jobs.forecast_side(spark, root).panel, "ISO-8859-1")):
+        folder = job_dir(spark, "handoff", dataset_key(root), side)
+        local = folder.removeprefix("file:")
+        earlier = set(os.listdir(local)) if os.path.isdir(local) else set()
         job(spark, root)
-        files = job_dir(spark, "handoff", dataset_key(root), side)
+        (new,) = set(os.listdir(local)) - earlier
+        files = f"{folder}/{new}"
         back = (spark.read.option("header", True).option("encoding", encoding).option("escape", '"')
                 .option("recursiveFileLookup", True).csv(files))
         assert back.count() == panel.count()
+
+
+def test_stage_row_counts_equal_counts_of_the_stages(spark, root):
+    stages = jobs.stage_frames(jobs.Pipeline(spark, root))
+    counts = {r.stage: r.rows for r in jobs.stage_row_counts(spark, root).collect()}
+    assert counts == {name: df.count() for name, df in stages.items()}
+
+
+def test_column_widths_of_hand_made_rows(spark):
+    df = spark.createDataFrame([(7, "é😀x", None), (-1234, "", None), (None, None, None)], "a long, b string, c string")
+    assert [tuple(r) for r in column_widths(df, "f").collect()] == [("f", "a", 5), ("f", "b", 3), ("f", "c", None)]
