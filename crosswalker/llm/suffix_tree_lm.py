@@ -34,7 +34,7 @@ MIN_COUNT = 10
 MIN_DIVERGENCE = 0.01  # nats per position
 PRIOR = 50.0  # positions that the shorter context's distribution counts for
 HOT_WORDS = 1 << 18
-HOT_STEPS = 1 << 21
+HOT_STEPS = 1 << 23
 _END, _BLANK = 0x0A, 0x20
 _PIECE = 1 << 21  # bytes handled at once
 _SYMBOLS = 256
@@ -249,7 +249,10 @@ def _hot_tree(first: np.ndarray, steps: DataFrame) -> tuple[Tree, DataFrame | No
     number, add, back = (column.to_numpy() for column in rows.toArrow().columns)
     order = np.argsort(number)
     number, add = number[order], add[order]
-    contexts, begins, owners = np.unique(number >> 8, return_index=True, return_inverse=True)
+    new = np.diff(number >> 8, prepend=-1) != 0
+    begins, owners = np.flatnonzero(new), np.cumsum(new, dtype=np.int32) - np.int32(1)
+    contexts, backs = number[begins] >> 8, back[order[begins]]
+    del rows, order, back, new  # the driver holds no more than the tree
     goes_on = np.zeros(len(contexts) + 1, bool)
     cold = steps.where(~hot) if room < 0 else None
     if cold is not None:
@@ -260,7 +263,7 @@ def _hot_tree(first: np.ndarray, steps: DataFrame) -> tuple[Tree, DataFrame | No
                         .alias("context")).distinct().toArrow()["context"].to_numpy())
         goes_on[1 + np.searchsorted(contexts, edge)] = True
         goes_on[0] = not cold.where(length == 1).isEmpty()
-    return Tree(first, contexts, back[order][begins], goes_on, number, add, owners.astype(np.int32)), cold
+    return Tree(first, contexts, backs, goes_on, number, add, owners), cold
 
 
 @dataclasses.dataclass
