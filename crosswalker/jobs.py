@@ -427,6 +427,13 @@ def approx_brokers_per_year(spark, root) -> DataFrame:
     return ap.approx_brokers_per_year(p.call.panel, p.forecast.panel)
 
 
+def coverage_over_periods(spark, root) -> DataFrame:
+    """Estimated coverage of every period of years, from the sketches that are saved with the panels."""
+    p = Pipeline(spark, root)
+    sketches = published(ap.coverage_sketches(p.call.panel, p.forecast.panel), root, "coverage_sketches")
+    return ap.coverage_over_periods(sketches)
+
+
 def approx_distinct_speakers_per_firm(spark, root) -> DataFrame:
     return ap.approx_distinct_speakers_per_firm(call_side(spark, root).speaker_links)
 

@@ -18,6 +18,8 @@ from crosswalker.plans.call_side import question_rows
 # Relative standard deviation of the distinct-count sketches; 1% keeps estimates well inside a
 # 5% error bound.
 DISTINCT_RSD = 0.01
+# Sketches that are saved and merged hold 2^14 counters: a standard error of 0.8%.
+SKETCH_SIZE = 14
 # Rank accuracy of the quantile summaries (error about 1 / accuracy of the row count).
 QUANTILE_ACCURACY = 10_000
 QUANTILES = (0.5, 0.9, 0.99)
@@ -38,6 +40,36 @@ def approx_brokers_per_year(call_panel: DataFrame, forecast_panel: DataFrame,
                       F.when(F.col("_has_c") == 1, F.col("_c").cast("double")).alias("call_est"))
 
 
+def coverage_sketches(call_panel: DataFrame, forecast_panel: DataFrame, size: int = SKETCH_SIZE) -> DataFrame:
+    """(side, year, brokers, analysts): a sketch of who is in each panel in each year, a few KB apiece."""
+    call = call_panel.select(F.lit("call").alias("side"), "year", F.col("companyofperson").alias("broker"),
+                             F.col("transcriptpersonid").alias("analyst"))
+    forecast = forecast_panel.select(F.lit("forecast").alias("side"), "year", F.col("estimid").alias("broker"),
+                                     F.col("amaskcd").alias("analyst"))
+    return (call.unionByName(forecast).where(F.col("year").isNotNull()).groupBy("side", "year")
+            .agg(F.hll_sketch_agg("broker", size).alias("brokers"),
+                 F.hll_sketch_agg("analyst", size).alias("analysts")))
+
+
+def coverage_over_periods(sketches: DataFrame) -> DataFrame:
+    """Different brokers and analysts of both sides over every period of years, from saved sketches.
+
+    The sketches of a period's years are merged, so whoever is present in several years counts once. The
+    years are collected; there are no more than the calendar has. A side without rows in a period has 0.
+    """
+    years = sorted(row.year for row in sketches.select("year").distinct().collect())
+    present = F.array(*map(F.lit, years)).cast("array<int>")
+    periods = (sketches.withColumn("first_year", F.explode(F.filter(present, lambda y: y <= F.col("year"))))
+               .withColumn("last_year", F.explode(F.filter(present, lambda y: y >= F.col("year")))))
+
+    def estimate(side: str, who: str):
+        merged = F.hll_union_agg(F.when(F.col("side") == side, F.col(who)))
+        return F.coalesce(F.hll_sketch_estimate(merged), F.lit(0)).cast("double").alias(f"{side}_{who}")
+
+    return periods.groupBy("first_year", "last_year").agg(
+        *[estimate(side, who) for side in ("call", "forecast") for who in ("brokers", "analysts")])
+
+
 def approx_distinct_speakers_per_firm(speaker_links: DataFrame,
                                       rsd: float = DISTINCT_RSD) -> DataFrame:
     return speaker_links.groupBy("gvkey").agg(
