@@ -387,6 +387,13 @@ def targets_after_calls(spark, root) -> DataFrame:
                                   p.tables["price_targets"])
 
 
+def attributed_questions(spark, root) -> DataFrame:
+    p = Pipeline(spark, root)
+    write_stages(p.call, "speaker_links")
+    return an.attributed_questions(p.tables["components"], p.call.speaker_links, p.call.enriched,
+                                   p.matching.analyst_crosswalk, p.matching.broker_crosswalk, p.forecast.panel)
+
+
 def questioner_opinions(spark, root) -> DataFrame:
     p = Pipeline(spark, root)
     return an.questioner_opinions(p.call.speaker_links, p.matching.analyst_crosswalk, p.tables["components"],

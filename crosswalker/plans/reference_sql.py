@@ -478,6 +478,26 @@ FULL JOIN (SELECT x.amaskcd, b.estimid, min(p.year) AS call_first_year,
            WHERE p.year IS NOT NULL
            GROUP BY x.amaskcd, b.estimid) c USING (amaskcd, estimid)""")
 
+ATTRIBUTED_QUESTIONS_SQL = _with(*_ALL, """
+asked AS (
+  SELECT DISTINCT transcriptcomponentid, transcriptid, componentorder, transcriptpersonid,
+         NULLIF(rtrim(componenttext, ' '), '') AS componenttext
+  FROM components WHERE transcriptcomponenttypeid = 3 AND speakertypeid = 3),
+main AS (
+  SELECT amaskcd, year, estimid AS forecast_estimid
+  FROM (SELECT amaskcd, year, estimid, row_number() OVER (
+          PARTITION BY amaskcd, year ORDER BY count(*) DESC, estimid) AS rn
+        FROM fpan GROUP BY amaskcd, year, estimid)
+  WHERE rn = 1),
+employers AS (
+  SELECT transcriptid, transcriptpersonid, min(estimid) AS employer_estimid
+  FROM enr JOIN bxw USING (companyofperson) GROUP BY transcriptid, transcriptpersonid)""", select="""
+SELECT a.transcriptcomponentid, a.transcriptid, a.componentorder, a.transcriptpersonid, s.gvkey, s.year, x.amaskcd,
+       m.forecast_estimid, e.employer_estimid, a.componenttext
+FROM asked a JOIN sel s ON s.transcriptid = a.transcriptid AND s.transcriptpersonid = a.transcriptpersonid
+LEFT JOIN axw x ON x.transcriptpersonid = a.transcriptpersonid
+LEFT JOIN main m ON m.amaskcd = x.amaskcd AND m.year = s.year
+LEFT JOIN employers e ON e.transcriptid = a.transcriptid AND e.transcriptpersonid = a.transcriptpersonid""")
 CROSSWALK_ACCURACY_SQL = _with(*_ALL, """
 verdicts AS (
   SELECT transcriptpersonid, amaskcd, sum(CASE WHEN is_match = 1 THEN 1 ELSE -1 END) AS balance
@@ -608,6 +628,7 @@ QUERIES: dict[str, str] = {
     "speaker_extract_ingest": SPEAKER_EXTRACT_INGEST_SQL,
     "speaker_employer_moves": SPEAKER_EMPLOYER_MOVES_SQL,
     "analyst_tenure": ANALYST_TENURE_SQL,
+    "attributed_questions": ATTRIBUTED_QUESTIONS_SQL,
     "crosswalk_accuracy": CROSSWALK_ACCURACY_SQL,
     "questioner_opinions": QUESTIONER_OPINIONS_SQL,
 }
