@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crosswalker.functions.text import clean_text_columns
 from crosswalker.plans import analytics as an
 from crosswalker.plans import approx as ap
 from crosswalker.plans import call_side as cs
@@ -324,10 +325,12 @@ def input_validation(spark, root) -> DataFrame:
     """Rows that break each presence rule.
 
     They are saved as the snapshot ``quarantine`` with the rules broken; the other rows of each input
-    are saved as ``clean_<table>``, with text trimmed as every job reads it.
+    are saved as ``clean_<table>``. Rules see text trimmed, as every job does; rows are saved as read.
     """
-    checked = {name: rp.with_broken_rules(df, rp.validation_rules()[name])
-               for name, df in read_tables(spark, root, PIPELINE_TABLES).items()}
+    checked = {}
+    for name, df in read_tables(spark, root, PIPELINE_TABLES, clean=False).items():
+        trimmed = clean_text_columns(df.select("*", F.struct("*").alias("as_read")))
+        checked[name] = rp.with_broken_rules(trimmed, rp.validation_rules()[name]).select("as_read.*", "rules_broken")
     for name, df in checked.items():
         published(df.where(F.size("rules_broken") == 0).drop("rules_broken"), root, f"clean_{name}")
     return rp.validation_counts(published(rp.quarantined(checked), root, "quarantine"))

@@ -55,8 +55,9 @@ def test_quarantine_and_clean_rows_make_up_every_input(spark, root):
     counts = {(r.table_name, r.rule): r.n_rows for r in jobs.input_validation(spark, root).collect()}
     quarantine = saved(spark, root, "quarantine")
     for name in PIPELINE_TABLES:
-        raw, held = read_table(spark, root, name), quarantine.where(F.col("table_name") == name)
+        raw, held = read_table(spark, root, name, clean=False), quarantine.where(F.col("table_name") == name)
         assert saved(spark, root, f"clean_{name}").count() + held.count() == raw.count()
+        assert saved(spark, root, f"clean_{name}").exceptAll(raw).isEmpty()
         for row in held.limit(3).collect():
             assert set(json.loads(row.row)) == set(raw.columns)
     unnamed = read_table(spark, root, "persons").where("transcriptpersonname is null").count()
