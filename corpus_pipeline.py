@@ -36,7 +36,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     groups = simhash.near_duplicates(docs, SHINGLE_WORDS, MAX_BITS)
     first = landed(groups.where(F.col("id") == F.col("component")).groupBy(F.col("id").alias("doc_id"))
                    .agg(F.count(F.lit(1)).alias("n_rows")), "first_of_groups")
-    single, repeated = (docs.join(first.where(rows), "doc_id", "left_semi") for rows in ("n_rows = 1", "n_rows > 1"))
+    # Nearly all ids stay, too many to broadcast in a large corpus; the plan is the same at every size.
+    single = docs.join(first.where("n_rows = 1").hint("merge"), "doc_id", "left_semi")
+    repeated = docs.join(first.where("n_rows > 1"), "doc_id", "left_semi")
     return (single.unionByName(repeated.dropDuplicates(["doc_id"]))
             .unionByName(docs.where(F.col("doc_id").isNull())))
 
