@@ -33,10 +33,10 @@ MAX_CONTEXT = 6
 MIN_COUNT = 10
 MIN_DIVERGENCE = 0.01  # nats per position
 PRIOR = 50.0  # positions that the shorter context's distribution counts for
-HOT_WORDS = 1 << 18
+HOT_WORDS = 1 << 20
 HOT_STEPS = 1 << 23
 _END, _BLANK = 0x0A, 0x20
-_PIECE = 1 << 21  # bytes handled at once
+_PIECE = 1 << 20  # bytes handled at once
 _SYMBOLS = 256
 
 
