@@ -7,7 +7,8 @@ skipped, so restarts neither lose nor duplicate rows. No watermark is used: a tr
 be re-issued years later, so state per key is kept for as long as the key exists.
 
 * ``latest_versions``: a streaming aggregation keeps, per firm event, the newest Final version
-  (the maximum of an ordering struct); each batch's updated events replace their rows.
+  (the maximum of an ordering struct); each batch appends its updated events, and readers take the
+  newest row of each.
 * ``reconciled_feeds``: a streaming aggregation keeps, per feed key, the set of names each feed
   has sent and whether a price target was seen; a key's rows are re-derived when it changes.
 * ``question_counts``: a streaming de-duplication on the utterance id keeps every seen id in
@@ -26,7 +27,7 @@ from crosswalker.plans import call_side as cs
 from crosswalker.plans import forecast_side as fs
 from crosswalker.plans.incremental import CallPanelMerge
 from crosswalker.sources import extracts as ex
-from crosswalker.sources.versions import VersionedTables, null_safe_join
+from crosswalker.sources.versions import VersionedTables
 
 EVENT_KEY = ["companyid", "keydevid"]
 LATEST_SCHEMA = ("companyid bigint, keydevid bigint, transcriptid bigint, "
@@ -38,15 +39,12 @@ def _committed_batch(store: VersionedTables, batch_id: int) -> tuple[int, bool]:
     return version, f"batch={batch_id}" in merged
 
 
-def _replace_rows(store: VersionedTables, table: str, schema: str, rows: DataFrame, key: list[str],
-                  batch_id: int) -> None:
-    """The table with the rows of ``rows``' keys replaced by ``rows``, as a new committed version."""
+def _replace_rows(store: VersionedTables, table: str, rows: DataFrame, batch_id: int) -> None:
+    """Commit ``rows`` as all that their keys have from now on; other keys keep their rows."""
     version, done = _committed_batch(store, batch_id)
     if done:
         return
-    kept = null_safe_join(store.read(table, version, schema), rows.select(key).distinct(), key,
-                          "left_anti")
-    store.write(table, kept.unionByName(rows.select(kept.columns)), version + 1)
+    store.write(table, rows, version + 1)
     store.commit(version + 1, f"batch={batch_id}")
 
 
@@ -72,13 +70,13 @@ def latest_versions(transcripts: DataFrame, store: VersionedTables, checkpoint:
         F.year("v.mostimportantdateutc").alias("year"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _replace_rows(store, "latest", LATEST_SCHEMA, batch, EVENT_KEY, batch_id)
+        _replace_rows(store, "latest", batch, batch_id)
 
     return start(chosen, handle, checkpoint, **kw)
 
 
 def latest_table(store: VersionedTables) -> DataFrame:
-    return store.read("latest", store.state()[0], LATEST_SCHEMA)
+    return store.read_newest("latest", store.state()[0], LATEST_SCHEMA, EVENT_KEY)
 
 
 RECONCILED_SCHEMA = "ticker string, estimid string, analyst string, amaskcd bigint, year int"
@@ -97,35 +95,35 @@ def reconciled_feeds(price_targets: DataFrame, recommendations: DataFrame, store
         F.when(F.col("has_pt") == 1, F.col("pt_names")).otherwise(F.col("rec_names"))).alias("analyst"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _replace_rows(store, "reconciled", RECONCILED_SCHEMA, batch, fs.FEED_KEYS, batch_id)
+        _replace_rows(store, "reconciled", batch, batch_id)
 
     return start(rows, handle, checkpoint, **kw)
 
 
 def reconciled_table(store: VersionedTables) -> DataFrame:
     # A key whose chosen feed sent only missing names keeps a NULL-name marker row.
-    return (store.read("reconciled", store.state()[0], RECONCILED_SCHEMA)
+    return (store.read_newest("reconciled", store.state()[0], RECONCILED_SCHEMA, fs.FEED_KEYS)
             .where(F.col("analyst").isNotNull()))
 
 
+PAIR_KEY = ["transcriptpersonid", "transcriptid"]
 PAIR_COUNTS_SCHEMA = "transcriptpersonid bigint, transcriptid bigint, n_questions bigint"
 
 
 def question_counts(components: DataFrame, store: VersionedTables, checkpoint: str, **kw):
     """Keep per (speaker, transcript) the number of distinct questions in table ``pair_counts``."""
     unique = cs.question_rows(components).dropDuplicates(["transcriptcomponentid"])
-    counts = unique.groupBy("transcriptpersonid", "transcriptid").agg(
+    counts = unique.groupBy(*PAIR_KEY).agg(
         F.count(F.lit(1)).alias("n_questions"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _replace_rows(store, "pair_counts", PAIR_COUNTS_SCHEMA, batch,
-                      ["transcriptpersonid", "transcriptid"], batch_id)
+        _replace_rows(store, "pair_counts", batch, batch_id)
 
     return start(counts, handle, checkpoint, **kw)
 
 
 def speaker_question_counts(store: VersionedTables) -> DataFrame:
-    pairs = store.read("pair_counts", store.state()[0], PAIR_COUNTS_SCHEMA)
+    pairs = store.read_newest("pair_counts", store.state()[0], PAIR_COUNTS_SCHEMA, PAIR_KEY)
     return pairs.groupBy("transcriptpersonid").agg(
         F.sum("n_questions").alias("n_questions"), F.count(F.lit(1)).alias("n_transcripts"))
 
